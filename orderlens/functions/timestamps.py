@@ -38,8 +38,13 @@ def is_invalid_timestamp(col: Column | str) -> Column:
 
 
 def month_key(ts: Column | str) -> Column:
-    """Year and month of a timestamp as ``yyyy-MM`` text (null stays null)."""
-    return F.date_format(as_column(ts), "yyyy-MM")
+    """Year and month of a timestamp as ``yyyy-MM`` text (null stays null).
+
+    Built from the year and month fields, which on ``timestamp_ntz`` involve
+    no time zone, unlike ``date_format``.
+    """
+    c = as_column(ts)
+    return F.when(c.isNotNull(), F.format_string("%04d-%02d", F.year(c), F.month(c)))
 
 
 def calendar_days(start: Column | str, end: Column | str) -> Column:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import kpi_reports
+from orderlens.plans import exploration, kpi_reports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -20,4 +20,13 @@ REPORTS: dict[str, Job] = {
     "top_categories": kpi_reports.top_categories,
     "review_score_by_delivery": kpi_reports.review_score_by_delivery,
     "fulfilment_cycle": kpi_reports.fulfilment_cycle,
+    "orders_exploration": exploration.orders_exploration,
+    "schema_profile": exploration.schema_profile,
+    "null_counts": exploration.null_counts,
+    "missing_delivery_by_status": exploration.missing_delivery_by_status,
+    "status_value_counts": exploration.status_value_counts,
+    "arrival_delay": exploration.arrival_delay,
+    "late_delivery_rate": exploration.late_delivery_rate,
+    "worst_delay": exploration.worst_delay,
+    "preview_rows": exploration.preview_rows,
 }

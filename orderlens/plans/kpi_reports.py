@@ -68,7 +68,7 @@ def top_categories(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     where = status_in(kpis.DELIVERED)
     return kpis.top_categories(
         load.orders(spark, folder, ("order_status",), where),
-        load.items(spark, folder),
+        load.items(spark, folder, ("product_id", "price", "freight_value")),
         load.products(spark, folder),
         k,
     )

@@ -35,7 +35,7 @@ def customers(spark: SparkSession, folder: str, columns: Sequence[str] = ("custo
 def items(
     spark: SparkSession,
     folder: str,
-    columns: Sequence[str] = ("product_id", "price", "freight_value"),
+    columns: Sequence[str] = ("price", "freight_value"),
     where: Column | None = None,
 ) -> DataFrame:
     """Distinct order lines, hash-partitioned on ``order_id``."""

@@ -5,10 +5,8 @@ row per ``order_id``, one line per ``(order_id, order_item_id)``, and so on).
 That makes "drop rows equal in every column" the same as "keep one row per
 key", which lets a reader project only the columns a report needs, apply its
 row filters first (so they reach the Parquet scan), and deduplicate with a
-single shuffle on the key.  Passing ``partition_by`` (a prefix of the key,
-such as ``order_id`` for order lines) hash-partitions the rows on it before
-deduplicating, so a later join or grouping on the same column reuses that
-exchange instead of shuffling the table again.
+single shuffle on the key's first column, which later joins and groupings
+on that column reuse instead of shuffling the table again.
 """
 
 from __future__ import annotations
@@ -65,7 +63,11 @@ def distinct_rows(
     """One row per distinct row of table ``name``, projected to ``columns``.
 
     The key columns are always kept.  ``where`` is a row predicate applied
-    before deduplication (equivalent, as copies agree on every column).
+    before deduplication (equivalent, as copies agree on every column).  The
+    rows are hash-partitioned on ``partition_by`` (default: the first key
+    column) and then made distinct; the distinct aggregate is satisfied by
+    that partitioning, so it adds no second exchange, and a later join or
+    grouping on the same column adds none either.
     """
     key = TABLE_KEYS[name]
     if where is not None:
@@ -74,9 +76,7 @@ def distinct_rows(
     df = df.select(*wanted)
     if name in UNIQUE_TABLES:
         return df
-    if partition_by:
-        df = df.repartition(*partition_by)
-    return df.dropDuplicates(list(key))
+    return df.repartition(*(partition_by or key[:1])).distinct()
 
 
 def read_distinct(
