@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import exploration, kpi_reports
+from orderlens.plans import exploration, kpi_reports, revenue_reports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -29,4 +29,18 @@ REPORTS: dict[str, Job] = {
     "late_delivery_rate": exploration.late_delivery_rate,
     "worst_delay": exploration.worst_delay,
     "preview_rows": exploration.preview_rows,
+    "monthly_revenue_by_state": revenue_reports.monthly_revenue_by_state,
+    "monthly_revenue_by_category": revenue_reports.monthly_revenue_by_category,
+    "revenue_by_english_category": revenue_reports.revenue_by_english_category,
+    "top_products": revenue_reports.top_products,
+    "rolling_revenue_3m": revenue_reports.rolling_revenue_3m,
+    "cumulative_revenue": revenue_reports.cumulative_revenue,
+    "category_sales_growth": revenue_reports.category_sales_growth,
+    "order_value_bands": revenue_reports.order_value_bands,
+    "order_totals": revenue_reports.order_totals,
+    "seller_revenue_ranking": revenue_reports.seller_revenue_ranking,
+    "order_status_funnel": revenue_reports.order_status_funnel,
+    "purchase_weekday_hour": revenue_reports.purchase_weekday_hour,
+    "daily_orders_filled": revenue_reports.daily_orders_filled,
+    "payment_mix_by_month": revenue_reports.payment_mix_by_month,
 }
