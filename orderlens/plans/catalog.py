@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import exploration, kpi_reports, revenue_reports
+from orderlens.plans import delivery_reports, exploration, kpi_reports, revenue_reports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -43,4 +43,14 @@ REPORTS: dict[str, Job] = {
     "purchase_weekday_hour": revenue_reports.purchase_weekday_hour,
     "daily_orders_filled": revenue_reports.daily_orders_filled,
     "payment_mix_by_month": revenue_reports.payment_mix_by_month,
+    "late_rate_by_month": delivery_reports.late_rate_by_month,
+    "late_rate_by_customer_state": delivery_reports.late_rate_by_customer_state,
+    "late_rate_by_route": delivery_reports.late_rate_by_route,
+    "review_score_by_delay": delivery_reports.review_score_by_delay,
+    "delay_review_correlation": delivery_reports.delay_review_correlation,
+    "approval_lag_by_month": delivery_reports.approval_lag_by_month,
+    "delivery_days_quantiles": delivery_reports.delivery_days_quantiles,
+    "seller_dispatch_performance": delivery_reports.seller_dispatch_performance,
+    "negative_duration_orders": delivery_reports.negative_duration_orders,
+    "order_lifecycle_events": delivery_reports.order_lifecycle_events,
 }
