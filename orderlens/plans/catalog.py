@@ -6,7 +6,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans import delivery_reports, exploration, kpi_reports, revenue_reports
+from orderlens.plans import (
+    customer_reports,
+    delivery_reports,
+    exploration,
+    kpi_reports,
+    quality_reports,
+    revenue_reports,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -53,4 +60,21 @@ REPORTS: dict[str, Job] = {
     "seller_dispatch_performance": delivery_reports.seller_dispatch_performance,
     "negative_duration_orders": delivery_reports.negative_duration_orders,
     "order_lifecycle_events": delivery_reports.order_lifecycle_events,
+    "cohort_retention": customer_reports.cohort_retention,
+    "rfm_scores": customer_reports.rfm_scores,
+    "person_profile": customer_reports.person_profile,
+    "multi_state_persons": customer_reports.multi_state_persons,
+    "city_spelling_variants": customer_reports.city_spelling_variants,
+    "review_comment_rate_by_score": customer_reports.review_comment_rate_by_score,
+    "review_answer_time": customer_reports.review_answer_time,
+    "review_word_counts": customer_reports.review_word_counts,
+    "shared_review_ids": customer_reports.shared_review_ids,
+    "orphan_order_lines": quality_reports.orphan_order_lines,
+    "quarantine_order_lines": quality_reports.quarantine_order_lines,
+    "validate_order_timestamps": quality_reports.validate_order_timestamps,
+    "payment_reconciliation": quality_reports.payment_reconciliation,
+    "price_outliers": quality_reports.price_outliers,
+    "category_translation_gaps": quality_reports.category_translation_gaps,
+    "table_row_counts": quality_reports.table_row_counts,
+    "profile_all_extracts": quality_reports.profile_all_extracts,
 }

@@ -43,10 +43,14 @@ def items(
 
 
 def reviews(
-    spark: SparkSession, folder: str, columns: Sequence[str] = ("review_score",), where: Column | None = None
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str] = ("review_score",),
+    where: Column | None = None,
+    partition_by: Sequence[str] = ("order_id",),
 ) -> DataFrame:
-    """Distinct review rows, hash-partitioned on ``order_id``."""
-    return read_distinct(spark, folder, "order_reviews", columns, where, partition_by=["order_id"])
+    """Distinct review rows, hash-partitioned on ``order_id`` unless told otherwise."""
+    return read_distinct(spark, folder, "order_reviews", columns, where, partition_by=list(partition_by))
 
 
 def payments(spark: SparkSession, folder: str, columns: Sequence[str], where: Column | None = None) -> DataFrame:

@@ -10,11 +10,15 @@ from tests.compare import assert_same
 
 NAMES = reference_sql_names()
 
+# Reports whose result is legitimately empty on the shared tables; small
+# built tables in their own tests give them rows.
+MAY_BE_EMPTY = {"price_outliers"}
+
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sf001(spark, sf001, name):
     n = assert_same(REPORTS[name](spark, sf001), reference_sql(name), sf001)
-    assert n > 0
+    assert n > 0 or name in MAY_BE_EMPTY
 
 
 @pytest.mark.parametrize("name", NAMES)
