@@ -10,6 +10,7 @@ from orderlens.plans import (
     customer_reports,
     delivery_reports,
     exploration,
+    graph_reports,
     kpi_reports,
     quality_reports,
     revenue_reports,
@@ -77,4 +78,8 @@ REPORTS: dict[str, Job] = {
     "category_translation_gaps": quality_reports.category_translation_gaps,
     "table_row_counts": quality_reports.table_row_counts,
     "profile_all_extracts": quality_reports.profile_all_extracts,
+    "approx_buyers_by_month": graph_reports.approx_buyers_by_month,
+    "approx_top_products": graph_reports.approx_top_products,
+    "approx_price_quantiles_by_category": graph_reports.approx_price_quantiles_by_category,
+    "product_copurchase_components": graph_reports.product_copurchase_components,
 }
