@@ -12,6 +12,7 @@ from orderlens.plans import (
     exploration,
     graph_reports,
     kpi_reports,
+    model_reports,
     quality_reports,
     revenue_reports,
 )
@@ -82,4 +83,10 @@ REPORTS: dict[str, Job] = {
     "approx_top_products": graph_reports.approx_top_products,
     "approx_price_quantiles_by_category": graph_reports.approx_price_quantiles_by_category,
     "product_copurchase_components": graph_reports.product_copurchase_components,
+    "low_review_risk_model": model_reports.low_review_risk_model,
+    "review_sentiment_classifier": model_reports.review_sentiment_classifier,
+    "delivery_days_regression": model_reports.delivery_days_regression,
+    "customer_kmeans_segments": model_reports.customer_kmeans_segments,
+    "monthly_revenue_forecast": model_reports.monthly_revenue_forecast,
+    "repeat_purchase_propensity": model_reports.repeat_purchase_propensity,
 }
