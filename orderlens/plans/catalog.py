@@ -12,6 +12,7 @@ from orderlens.plans import (
     exploration,
     graph_reports,
     kpi_reports,
+    load_jobs,
     model_reports,
     quality_reports,
     revenue_reports,
@@ -89,4 +90,6 @@ REPORTS: dict[str, Job] = {
     "customer_kmeans_segments": model_reports.customer_kmeans_segments,
     "monthly_revenue_forecast": model_reports.monthly_revenue_forecast,
     "repeat_purchase_propensity": model_reports.repeat_purchase_propensity,
+    "bucketed_join_layout": load_jobs.bucketed_join_layout,
+    "kpi_refresh": load_jobs.kpi_refresh,
 }
