@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType
 
 from orderlens.functions import calendar_days, money, pct
 from orderlens.operators.kpis import line_gross
-from orderlens.operators.ranking import value_positions
+from orderlens.operators.ranking import bucket_bounds, value_positions
 
 
 def _month_index(ts) -> F.Column:
@@ -87,11 +87,12 @@ def rfm_scores(orders: DataFrame, customers: DataFrame, items: DataFrame) -> Dat
             money(F.coalesce("g", F.lit(0))).alias("monetary"),
         )
     )
-    rec = value_positions(per_person, "recency_days").select(
+    bounds = bucket_bounds(per_person, ["recency_days", "frequency", "monetary"])
+    rec = value_positions(per_person, "recency_days", bounds["recency_days"]).select(
         "recency_days", (F.col("total") - F.col("below") - F.col("equal")).alias("c_r"), F.col("total").alias("n")
     )
-    freq = value_positions(per_person, "frequency").select("frequency", F.col("below").alias("c_f"))
-    mon = value_positions(per_person, "monetary").select("monetary", F.col("below").alias("c_m"))
+    freq = value_positions(per_person, "frequency", bounds["frequency"]).select("frequency", F.col("below").alias("c_f"))
+    mon = value_positions(per_person, "monetary", bounds["monetary"]).select("monetary", F.col("below").alias("c_m"))
     scored = per_person.join(rec, "recency_days").join(freq, "frequency").join(mon, "monetary")
     return scored.select(
         "customer_unique_id",

@@ -21,14 +21,23 @@ def _bucket(value: F.Column, bounds: list) -> F.Column:
     return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= value))
 
 
-def value_positions(df: DataFrame, column: str, buckets: int = 64) -> DataFrame:
+def bucket_bounds(df: DataFrame, columns: list[str], buckets: int = 64) -> dict[str, list[float]]:
+    """Approximate quantile cut points of each column, from one pass over ``df``."""
+    probs = [i / buckets for i in range(1, buckets)]
+    cast = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    found = cast.approxQuantile(columns, probs, 0.001)
+    return {c: sorted(set(b)) for c, b in zip(columns, found)}
+
+
+def value_positions(df: DataFrame, column: str, bounds: list[float] | None = None, buckets: int = 64) -> DataFrame:
     """Per distinct non-null value of ``column``: rows with a smaller value, rows with it, and all rows.
 
-    Returns ``column, below, equal, total``.
+    Returns ``column, below, equal, total``.  ``bounds`` are bucket cut
+    points (from :func:`bucket_bounds`); they are computed if not given.
     """
+    if bounds is None:
+        bounds = bucket_bounds(df, [column], buckets)[column]
     hist = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("equal"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(hist.select(F.col(column).cast("double").alias("v")).approxQuantile("v", probs, 0.001)))
     bucketed = hist.withColumn("_b", _bucket(F.col(column).cast("double"), bounds))
     inside = Window.partitionBy("_b").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
     local = bucketed.withColumn("_local", F.coalesce(F.sum("equal").over(inside), F.lit(0)))
