@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.plans import (
+    building_blocks,
     customer_reports,
     delivery_reports,
     exploration,
@@ -92,4 +93,42 @@ REPORTS: dict[str, Job] = {
     "repeat_purchase_propensity": model_reports.repeat_purchase_propensity,
     "bucketed_join_layout": load_jobs.bucketed_join_layout,
     "kpi_refresh": load_jobs.kpi_refresh,
+    "project_alias": building_blocks.project_alias,
+    "derive_column": building_blocks.derive_column,
+    "filter_equals": building_blocks.filter_equals,
+    "filter_in": building_blocks.filter_in,
+    "filter_not_null": building_blocks.filter_not_null,
+    "filter_is_null": building_blocks.filter_is_null,
+    "filter_compare": building_blocks.filter_compare,
+    "filter_from_month": building_blocks.filter_from_month,
+    "filter_conjunction": building_blocks.filter_conjunction,
+    "case_label": building_blocks.case_label,
+    "join_orders_customers": building_blocks.join_orders_customers,
+    "join_orders_items": building_blocks.join_orders_items,
+    "join_orders_customers_items": building_blocks.join_orders_customers_items,
+    "join_orders_items_products": building_blocks.join_orders_items_products,
+    "join_segments_reviews": building_blocks.join_segments_reviews,
+    "drop_duplicate_rows": building_blocks.drop_duplicate_rows,
+    "group_by_columns": building_blocks.group_by_columns,
+    "group_by_month": building_blocks.group_by_month,
+    "global_aggregate": building_blocks.global_aggregate,
+    "agg_sum": building_blocks.agg_sum,
+    "agg_avg": building_blocks.agg_avg,
+    "agg_min_max": building_blocks.agg_min_max,
+    "count_rows": building_blocks.count_rows,
+    "count_distinct": building_blocks.count_distinct,
+    "conditional_count": building_blocks.conditional_count,
+    "ratio_of_aggregates": building_blocks.ratio_of_aggregates,
+    "window_lag": building_blocks.window_lag,
+    "sort_ascending": building_blocks.sort_ascending,
+    "sort_descending": building_blocks.sort_descending,
+    "top_k": building_blocks.top_k,
+    "month_key_query": building_blocks.month_key_query,
+    "calendar_day_diff": building_blocks.calendar_day_diff,
+    "parse_timestamp_query": building_blocks.parse_timestamp_query,
+    "elapsed_day_diff": building_blocks.elapsed_day_diff,
+    "round_places": building_blocks.round_places,
+    "arithmetic": building_blocks.arithmetic,
+    "safe_divide": building_blocks.safe_divide,
+    "format_percent_query": building_blocks.format_percent_query,
 }
