@@ -1,13 +1,23 @@
 """The bought-together product graph.
 
-Two products are linked when some order has lines of both.  Components are
+Two products are linked when some order has lines of both; the weight of a
+link is the number of orders that have both.  Components are
 found by label propagation over the order–product incidence, never by
 listing product pairs: each round, every order takes the smallest label of
 its products and every product the smallest label of its orders, until no
 label changes.  Each round is two joins and two aggregations over the
-distinct (order, product) rows; the labels are checkpointed to the shared
+distinct (order, product) rows; the labels are written to the shared
 checkpoint folder every round so the lineage stays short and a lost
 executor recomputes one round, not all of them.
+
+Rank (a damped random walk over shared orders) is computed from the same
+incidence: the walk's step into product p sums, over the orders o holding
+p, the walk shares of o's other products, so each round is again two
+aggregations over the (order, product) rows and no pair is ever listed.
+Orders too large for one task are cut into parts by a hash of the product.
+
+Neighbour counts are exact: pairs are listed only inside orders of at most
+``LISTED_ORDER_LIMIT`` products; larger orders count as whole product sets.
 """
 
 from __future__ import annotations
@@ -15,7 +25,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.session import ensure_checkpoint_dir
+from orderlens.session import ensure_checkpoint_dir, reloaded
+
+# Products of one order above which neighbour lists are not spelled out
+# (an order with k products has k * (k - 1) neighbour pairs).
+LISTED_ORDER_LIMIT = 200
+
+# Products below which the per-step walk shares (one id and one double per
+# product) are broadcast; above it they are joined by a shuffle.
+BROADCAST_PRODUCTS = 500_000
+
+# Products of one order per part: a larger order is split into parts by a
+# hash of the product, so no task holds all of a very large order.
+ORDER_PART_ROWS = 100_000
+
+# Very large orders whose part counts are broadcast; above it, joined by a shuffle.
+BROADCAST_SPLIT_ORDERS = 100_000
 
 
 def incidence(items: DataFrame) -> DataFrame:
@@ -34,7 +59,8 @@ def product_components(items: DataFrame, max_rounds: int = 100) -> DataFrame:
         proposed = edges.join(order_labels, "order_id").groupBy("product_id").agg(F.min("label").alias("new"))
         updated = labels.join(proposed, "product_id", "left").select(
             "product_id", F.least("label", F.coalesce("new", "label")).alias("label"), (F.col("new") < F.col("label")).alias("_moved")
-        ).checkpoint()
+        )
+        updated = reloaded(updated, "component-labels")
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.drop("_moved")
         if moved == 0:
@@ -54,3 +80,205 @@ def product_components(items: DataFrame, max_rounds: int = 100) -> DataFrame:
         .join(orders, "label")
         .select("product_id", F.col("label").alias("component_id"), "component_size", "component_orders")
     )
+
+
+def split_incidence(edges: DataFrame, part_rows: int = ORDER_PART_ROWS) -> tuple[DataFrame, DataFrame]:
+    """The incidence keyed by (order_id, _part), and one row per key with its order's product count.
+
+    Orders of at most ``part_rows`` products are one part; a larger order is
+    cut into ``ceil(size / part_rows)`` parts by a hash of the product id.
+    Both results are hash-partitioned on (order_id, _part) and checkpointed,
+    so later joins on that key move only the smaller side.
+    """
+    sizes = edges.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
+    split = sizes.where(F.col("_size") > part_rows).select(
+        "order_id", F.ceil(F.col("_size") / F.lit(part_rows)).cast("int").alias("_parts")
+    )
+    if split.count() <= BROADCAST_SPLIT_ORDERS:
+        # Checked just above: at most that many rows of an id and a count.
+        split = F.broadcast(split)
+    keyed = (
+        edges.join(split, "order_id", "left")
+        .select(
+            "order_id",
+            "product_id",
+            F.pmod(F.xxhash64("product_id"), F.coalesce("_parts", F.lit(1))).cast("int").alias("_part"),
+        )
+        .repartition("order_id", "_part")
+        .checkpoint()
+    )
+    parts = (
+        keyed.select("order_id", "_part")
+        .distinct()
+        .join(sizes, "order_id")
+        .repartition("order_id", "_part")
+        .checkpoint()
+    )
+    return keyed, parts
+
+
+def neighbour_counts(sized: DataFrame, listed_order_limit: int = LISTED_ORDER_LIMIT) -> DataFrame:
+    """Per product of ``sized``: the exact number of distinct other products it shares an order with.
+
+    Neighbours met in orders of at most ``listed_order_limit`` products are
+    listed (at most that many per incidence row).  Larger orders are never
+    spelled out pair by pair: a product's neighbours there are the union U of
+    the large orders it is in, whose size is the order's product count when
+    it is in one, and otherwise is counted once per distinct set of large
+    orders (products in the same set share the count).  Listed neighbours
+    already in U are found by a semi-join on (neighbour, large order) and
+    not counted twice.  Sets of large orders are keyed by three sums of
+    independent 31-bit hashes of their order ids plus their size, so two
+    different sets share a key with a chance far below 2**-80.
+    """
+    small = sized.where(F.col("_size") <= listed_order_limit).select("order_id", "product_id")
+    partner = small.select("order_id", F.col("product_id").alias("neighbour"))
+    listed = (
+        small.join(partner, "order_id")
+        .where(F.col("product_id") != F.col("neighbour"))
+        .select("product_id", "neighbour")
+        .distinct()
+    )
+    exact = listed.groupBy("product_id").agg(F.count(F.lit(1)).cast("bigint").alias("_listed"))
+
+    large = sized.where(F.col("_size") > listed_order_limit).select("order_id", "product_id", "_size")
+    low31 = F.lit(0x7FFFFFFF)
+    sets = large.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_orders"),
+        F.max("_size").alias("_largest"),
+        F.sum(F.xxhash64("order_id").bitwiseAND(low31)).alias("_h1"),
+        F.sum(F.shiftright(F.xxhash64("order_id"), 33)).alias("_h2"),
+        F.sum(F.hash("order_id").bitwiseAND(low31)).alias("_h3"),
+    )
+    key = ["_orders", "_h1", "_h2", "_h3"]
+    multi = sets.where(F.col("_orders") > 1)
+    set_orders = large.join(multi.select("product_id", *key), "product_id").select(*key, "order_id").distinct()
+    union_sizes = (
+        set_orders.join(large.select("order_id", F.col("product_id").alias("member")), "order_id")
+        .select(*key, "member")
+        .distinct()
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("_union"))
+    )
+    covered = sets.join(union_sizes, key, "left").select(
+        "product_id", F.coalesce("_union", "_largest").cast("bigint").alias("_union")
+    )
+    in_large = large.select("product_id", "order_id")
+    beside = listed.join(covered.select("product_id"), "product_id", "left_semi")
+    inside = (
+        beside.join(in_large, "product_id")
+        .join(
+            in_large.select(F.col("product_id").alias("neighbour"), "order_id"),
+            ["neighbour", "order_id"],
+            "left_semi",
+        )
+        .select("product_id", "neighbour")
+        .distinct()
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("_inside"))
+    )
+    products = sized.select("product_id").distinct()
+    return (
+        products.join(exact, "product_id", "left")
+        .join(covered, "product_id", "left")
+        .join(inside, "product_id", "left")
+        .select(
+            "product_id",
+            F.when(
+                F.col("_union").isNotNull(),
+                F.col("_union") - 1 + F.coalesce("_listed", F.lit(0)) - F.coalesce("_inside", F.lit(0)),
+            )
+            .otherwise(F.coalesce("_listed", F.lit(0)))
+            .cast("bigint")
+            .alias("degree"),
+        )
+    )
+
+
+def product_rank(
+    items: DataFrame,
+    damping: float = 0.85,
+    relative_tolerance: float = 5e-4,
+    max_steps: int = 2000,
+    listed_order_limit: int = LISTED_ORDER_LIMIT,
+    part_rows: int = ORDER_PART_ROWS,
+) -> DataFrame:
+    """Per product: its rank under a damped random walk over shared orders, and its neighbour count.
+
+    From product q the walk moves to a neighbour p with probability
+    w(q, p) / W(q), w being the orders with both and W(q) the sum of q's link
+    weights; a product without neighbours jumps to any product, and with
+    probability ``1 - d`` the walk jumps anywhere.  The ranks sum to 1.
+
+    Both kinds of jump land on every product alike, so the rank is
+    ``u / sum(u)`` where u solves ``u(p) = 1 + d * inflow(p)`` with inflow
+    the walk's step along links only; u needs no total over all products
+    until the end.  With x(q) = u(q) / W(q) and S(o) the sum of x over the
+    products of order o, inflow(p) is the sum over p's orders of
+    S(o) - x(p), so each step is a join and two aggregations over the
+    incidence, written to the checkpoint folder.
+
+    Steps stop on a proven bound.  In the norm max_p |e(p)| / W(p) a step
+    multiplies any difference by at most ``d`` (the link weights into p sum
+    to W(p)), so after a step whose change is delta in that norm every u(p)
+    is within ``W(p) * delta * d / (1 - d)`` of its fixed point, from below.
+    Stepping ends once that bound relative to u(p), the largest over all
+    products, keeps every rank within ``relative_tolerance`` of its own fixed
+    point value; products without neighbours have u = 1 exactly.
+    """
+    spark = items.sparkSession
+    ensure_checkpoint_dir(spark)
+    edges, parts = split_incidence(incidence(items), part_rows)
+    sized = edges.join(parts, ["order_id", "_part"])
+    nodes = (
+        sized.groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("_orders"), F.sum(F.col("_size") - 1).alias("_weight"))
+        .select("product_id", "_weight")
+        .checkpoint()
+    )
+    n = nodes.count()
+    if n == 0:
+        return nodes.select("product_id", F.lit(0.0).alias("rank"), F.lit(0).cast("bigint").alias("degree"))
+    d = float(damping)
+    keys = parts.select("order_id", "_part")
+
+    def step(current: DataFrame) -> DataFrame:
+        shares = current.select(
+            "product_id", F.when(F.col("_weight") > 0, F.col("_u") / F.col("_weight")).otherwise(F.lit(0.0)).alias("_x")
+        )
+        if n <= BROADCAST_PRODUCTS:
+            # One id and one double per product, bounded by the check above.
+            shares = F.broadcast(shares)
+        joined = edges.join(shares, "product_id")
+        totals = joined.groupBy("order_id").agg(F.sum("_x").alias("_s"))
+        spread = keys.join(totals, "order_id")
+        inflow = (
+            joined.join(spread, ["order_id", "_part"])
+            .groupBy("product_id")
+            .agg(F.sum(F.col("_s") - F.col("_x")).alias("_in"))
+        )
+        return (
+            nodes.join(inflow, "product_id")
+            .join(current.select("product_id", F.col("_u").alias("_previous")), "product_id")
+            .select("product_id", "_weight", (1.0 + d * F.col("_in")).alias("_u"), "_previous")
+        )
+
+    u = nodes.withColumn("_u", F.lit(1.0))
+    for _ in range(max_steps):
+        u = reloaded(step(u), "rank-step")
+        linked = u.where(F.col("_weight") > 0)
+        delta, spread = linked.agg(
+            F.max(F.abs(F.col("_u") - F.col("_previous")) / F.col("_weight")),
+            F.max(F.col("_weight") / F.col("_u")),
+        ).first()
+        u = u.drop("_previous")
+        if delta is None:
+            break
+        error = spread * delta * d / (1 - d)
+        if error < 1 and error / (1 - error) < relative_tolerance:
+            break
+    else:
+        raise RuntimeError(f"ranks still changing after {max_steps} steps")
+    total = u.agg(F.sum("_u")).first()[0]
+    degrees = neighbour_counts(sized, listed_order_limit)
+    return u.join(degrees, "product_id").select("product_id", (F.col("_u") / F.lit(total)).alias("rank"), "degree")

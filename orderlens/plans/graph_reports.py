@@ -28,3 +28,7 @@ def approx_price_quantiles_by_category(spark: SparkSession, folder: str) -> Data
 
 def product_copurchase_components(spark: SparkSession, folder: str) -> DataFrame:
     return graph.product_components(load.items(spark, folder, ("product_id",)))
+
+
+def product_copurchase_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.product_rank(load.items(spark, folder, ("product_id",)))

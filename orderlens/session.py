@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,3 +31,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/orderlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reloaded(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh shared folder and read back.
+
+    Used between the steps of an iterative job instead of ``checkpoint()``:
+    the reloaded table has a one-node lineage, survives lost executors, and
+    its size estimate comes from the written files, whereas a checkpoint
+    keeps its source plan's estimate, and chains of joins over checkpoints
+    multiply those estimates from one step to the next.
+    """
+    folder = fresh_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)

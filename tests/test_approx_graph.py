@@ -130,3 +130,66 @@ def test_components_match_union_find(spark, sf001):
         assert r.component_id == min(members[root])
         assert r.component_size == len(members[root])
         assert r.component_orders == len(orders[root])
+
+
+def _walk_fixed_point(rows, d=0.85):
+    """Ranks and neighbour counts by brute force: every pair listed, the linear system solved directly."""
+    import numpy as np
+
+    by_order = defaultdict(set)
+    for order, product in rows:
+        by_order[order].add(product)
+    products = sorted({p for _, p in rows})
+    index = {p: i for i, p in enumerate(products)}
+    n = len(products)
+    weight = np.zeros((n, n))
+    for members in by_order.values():
+        for a in members:
+            for b in members:
+                if a != b:
+                    weight[index[a], index[b]] += 1
+    totals = weight.sum(axis=1)
+    step = np.zeros((n, n))
+    for q in range(n):
+        step[q] = weight[q] / totals[q] if totals[q] > 0 else 1.0 / n
+    rank = np.linalg.solve(np.eye(n) - d * step.T, np.full(n, (1 - d) / n))
+    rank = rank / rank.sum()
+    degree = (weight > 0).sum(axis=1)
+    return {p: (rank[index[p]], int(degree[index[p]])) for p in products}
+
+
+def _assert_ranks(got, want):
+    assert set(got) == set(want)
+    for p, (rank, degree) in want.items():
+        assert got[p].degree == degree, p
+        assert abs(got[p].rank - rank) <= max(1e-3 * rank, 1e-9), p
+
+
+def test_rank_matches_linear_solve(spark, sf001):
+    got = {r.product_id: r for r in graph_reports.product_copurchase_rank(spark, sf001).collect()}
+    _, rows = duckdb_rows("SELECT DISTINCT order_id, product_id FROM order_items", sf001)
+    _assert_ranks(got, _walk_fixed_point(rows))
+
+
+def test_rank_with_large_and_split_orders(spark):
+    from orderlens.operators import graph
+
+    # Made-up order lines: repeated lines, a lone product, two orders above the
+    # listing limit that share products, and one order cut into several parts.
+    lines = [
+        ("o1", "a"), ("o1", "b"), ("o1", "b"),
+        ("o2", "b"), ("o2", "c"),
+        ("o3", "z"),
+        ("big1", "c"), ("big1", "d"), ("big1", "e"), ("big1", "f"),
+        ("big2", "e"), ("big2", "f"), ("big2", "g"), ("big2", "h"), ("big2", "a"),
+        ("o4", "g"), ("o4", "h"), ("o4", "i"),
+        ("o5", "d"), ("o5", "x"), ("o5", "e"),
+        ("huge", "p1"), ("huge", "p2"), ("huge", "p3"), ("huge", "p4"),
+        ("huge", "p5"), ("huge", "p6"), ("huge", "p7"), ("huge", "i"),
+    ]
+    items = spark.createDataFrame(lines, "order_id string, product_id string")
+    got = {
+        r.product_id: r
+        for r in graph.product_rank(items, listed_order_limit=3, part_rows=3).collect()
+    }
+    _assert_ranks(got, _walk_fixed_point(lines))
