@@ -282,3 +282,79 @@ def product_rank(
     total = u.agg(F.sum("_u")).first()[0]
     degrees = neighbour_counts(sized, listed_order_limit)
     return u.join(degrees, "product_id").select("product_id", (F.col("_u") / F.lit(total)).alias("rank"), "degree")
+
+
+def pair_support(items: DataFrame, listed_order_limit: int = LISTED_ORDER_LIMIT) -> DataFrame:
+    """Pairs of different products bought in at least two common orders.
+
+    Per pair a < b: support (orders with both), confidence_ab (support over
+    the orders with a) and lift (support times all orders, over the product
+    of the orders with a and with b); sorted by support, then the pair.
+
+    A product in only one order is in no such pair, so it is dropped first.
+    Inside orders of at most ``listed_order_limit`` remaining products,
+    pairs are listed (at most that many per order line).  Larger orders are
+    never expanded pair by pair on their own: a pair found only in large
+    orders is in two of them, so it is listed from the products two large
+    orders share, and each such pair is a result row.  Each candidate's
+    support then counts its small orders from the listing and its large
+    orders by a semi-join on (product, order).
+    """
+    lines = items.select("order_id", "product_id")
+    all_orders = lines.select("order_id").distinct().count()
+    edges = lines.where(F.col("product_id").isNotNull()).distinct()
+    per_product = edges.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    kept = edges.join(per_product.where(F.col("_orders") >= 2), "product_id", "left_semi")
+    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
+    sized = kept.join(sizes, "order_id")
+
+    small = sized.where(F.col("_size") <= listed_order_limit).select("order_id", F.col("product_id").alias("product_a"))
+    listed = (
+        small.join(small.withColumnRenamed("product_a", "product_b"), "order_id")
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("_small"))
+    )
+
+    large = sized.where(F.col("_size") > listed_order_limit).select("order_id", "product_id")
+    shared = (
+        large.withColumnRenamed("order_id", "_first")
+        .join(large.withColumnRenamed("order_id", "_second"), "product_id")
+        .where(F.col("_first") < F.col("_second"))
+    )
+    overlap = shared.select("_first", "_second", F.col("product_id").alias("product_a"))
+    from_large = (
+        overlap.join(overlap.withColumnRenamed("product_a", "product_b"), ["_first", "_second"])
+        .where(F.col("product_a") < F.col("product_b"))
+        .select("product_a", "product_b")
+        .distinct()
+    )
+    candidates = listed.select("product_a", "product_b").unionByName(from_large).distinct()
+    in_large = (
+        candidates.join(large.withColumnRenamed("product_id", "product_a"), "product_a")
+        .join(large.withColumnRenamed("product_id", "product_b"), ["product_b", "order_id"], "left_semi")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("_large"))
+    )
+    counts_a = per_product.select(F.col("product_id").alias("product_a"), F.col("_orders").alias("_with_a"))
+    counts_b = per_product.select(F.col("product_id").alias("product_b"), F.col("_orders").alias("_with_b"))
+    return (
+        candidates.join(listed, ["product_a", "product_b"], "left")
+        .join(in_large, ["product_a", "product_b"], "left")
+        .select(
+            "product_a",
+            "product_b",
+            (F.coalesce("_small", F.lit(0)) + F.coalesce("_large", F.lit(0))).cast("bigint").alias("support"),
+        )
+        .where(F.col("support") >= 2)
+        .join(counts_a, "product_a")
+        .join(counts_b, "product_b")
+        .select(
+            "product_a",
+            "product_b",
+            "support",
+            (F.col("support") / F.col("_with_a")).cast("double").alias("confidence_ab"),
+            (F.col("support") * F.lit(all_orders) / (F.col("_with_a") * F.col("_with_b"))).cast("double").alias("lift"),
+        )
+        .orderBy(F.col("support").desc(), "product_a", "product_b")
+    )

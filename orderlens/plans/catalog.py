@@ -85,6 +85,8 @@ REPORTS: dict[str, Job] = {
     "approx_top_products": graph_reports.approx_top_products,
     "approx_price_quantiles_by_category": graph_reports.approx_price_quantiles_by_category,
     "product_copurchase_components": graph_reports.product_copurchase_components,
+    "product_copurchase_rank": graph_reports.product_copurchase_rank,
+    "product_pair_support": graph_reports.product_pair_support,
     "low_review_risk_model": model_reports.low_review_risk_model,
     "review_sentiment_classifier": model_reports.review_sentiment_classifier,
     "delivery_days_regression": model_reports.delivery_days_regression,

@@ -32,3 +32,7 @@ def product_copurchase_components(spark: SparkSession, folder: str) -> DataFrame
 
 def product_copurchase_rank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.product_rank(load.items(spark, folder, ("product_id",)))
+
+
+def product_pair_support(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.pair_support(load.items(spark, folder, ("product_id",)))

@@ -193,3 +193,50 @@ def test_rank_with_large_and_split_orders(spark):
         for r in graph.product_rank(items, listed_order_limit=3, part_rows=3).collect()
     }
     _assert_ranks(got, _walk_fixed_point(lines))
+
+
+def test_pair_support_with_large_orders(spark):
+    from itertools import combinations
+
+    from orderlens.operators import graph
+
+    # Made-up order lines: repeated lines, a null product, an order of one
+    # product, pairs met only in small orders, only in large orders, and in both.
+    lines = [
+        ("o1", "a"), ("o1", "b"), ("o1", "b"), ("o1", None),
+        ("o2", "a"), ("o2", "b"), ("o2", "c"),
+        ("o3", "z"),
+        ("o4", None),
+        ("big1", "c"), ("big1", "d"), ("big1", "e"), ("big1", "f"), ("big1", "a"),
+        ("big2", "c"), ("big2", "d"), ("big2", "e"), ("big2", "g"), ("big2", "h"),
+        ("big3", "d"), ("big3", "e"), ("big3", "f"), ("big3", "g"), ("big3", "x"),
+        ("o5", "g"), ("o5", "h"),
+        ("o6", "a"), ("o6", "f"),
+    ]
+    items = spark.createDataFrame(lines, "order_id string, product_id string")
+    got = [tuple(r) for r in graph.pair_support(items, listed_order_limit=3).collect()]
+
+    orders = defaultdict(set)
+    for order, product in lines:
+        orders[order]
+        if product is not None:
+            orders[order].add(product)
+    with_product = defaultdict(int)
+    support = defaultdict(int)
+    for members in orders.values():
+        for p in members:
+            with_product[p] += 1
+        for a, b in combinations(sorted(members), 2):
+            support[(a, b)] += 1
+    n = len(orders)
+    want = sorted(
+        (
+            (a, b, s, s / with_product[a], s * n / (with_product[a] * with_product[b]))
+            for (a, b), s in support.items()
+            if s >= 2
+        ),
+        key=lambda r: (-r[2], r[0], r[1]),
+    )
+    assert [r[:3] for r in got] == [r[:3] for r in want]
+    for g, w in zip(got, want):
+        assert abs(g[3] - w[3]) < 1e-12 and abs(g[4] - w[4]) < 1e-12
