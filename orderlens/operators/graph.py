@@ -195,11 +195,31 @@ def neighbour_counts(sized: DataFrame, listed_order_limit: int = LISTED_ORDER_LI
     )
 
 
+def _link_sums(edges: DataFrame, keys: DataFrame, values: DataFrame, products: int) -> DataFrame:
+    """Per product p: the sum over its links q of w(p, q) * x(q), from per-product ``_x``.
+
+    Over the incidence this is the sum over p's orders o of S(o) - x(p),
+    S(o) being the sum of x over o's products: a join and two aggregations,
+    with no product pair listed.
+    """
+    if products <= BROADCAST_PRODUCTS:
+        # One id and one double per product, bounded by the check above.
+        values = F.broadcast(values)
+    joined = edges.join(values, "product_id")
+    totals = joined.groupBy("order_id").agg(F.sum("_x").alias("_s"))
+    spread = keys.join(totals, "order_id")
+    return (
+        joined.join(spread, ["order_id", "_part"])
+        .groupBy("product_id")
+        .agg(F.sum(F.col("_s") - F.col("_x")).alias("_ax"))
+    )
+
+
 def product_rank(
     items: DataFrame,
     damping: float = 0.85,
     relative_tolerance: float = 5e-4,
-    max_steps: int = 2000,
+    max_steps: int = 500,
     listed_order_limit: int = LISTED_ORDER_LIMIT,
     part_rows: int = ORDER_PART_ROWS,
 ) -> DataFrame:
@@ -211,77 +231,104 @@ def product_rank(
     probability ``1 - d`` the walk jumps anywhere.  The ranks sum to 1.
 
     Both kinds of jump land on every product alike, so the rank is
-    ``u / sum(u)`` where u solves ``u(p) = 1 + d * inflow(p)`` with inflow
-    the walk's step along links only; u needs no total over all products
-    until the end.  With x(q) = u(q) / W(q) and S(o) the sum of x over the
-    products of order o, inflow(p) is the sum over p's orders of
-    S(o) - x(p), so each step is a join and two aggregations over the
-    incidence, written to the checkpoint folder.
-
-    Steps stop on a proven bound.  In the norm max_p |e(p)| / W(p) a step
-    multiplies any difference by at most ``d`` (the link weights into p sum
-    to W(p)), so after a step whose change is delta in that norm every u(p)
-    is within ``W(p) * delta * d / (1 - d)`` of its fixed point, from below.
-    Stepping ends once that bound relative to u(p), the largest over all
-    products, keeps every rank within ``relative_tolerance`` of its own fixed
-    point value; products without neighbours have u = 1 exactly.
+    ``u / sum(u)`` where u solves ``u - d * A (u / W) = 1``, A being the
+    link weights; products without neighbours have u = 1.  With
+    ``u = sqrt(W) * z`` this is ``(I - d * S) z = 1 / sqrt(W)`` for the
+    symmetric S = W^-1/2 A W^-1/2, whose eigenvalues lie in [-1, 1], so the
+    system is positive definite with eigenvalues in [1 - d, 1 + d] and is
+    solved by conjugate gradients: each step is one product by A (a join
+    and two aggregations over the incidence, written to the checkpoint
+    folder) and one aggregation over the products, and the error shrinks by
+    about 0.56 per step at d = 0.85 against 0.85 for repeated walk steps.
+
+    Steps stop on a proven bound.  Before stopping, the true residual
+    ``b - (I - d S) z`` is computed afresh; its length over ``1 - d`` bounds
+    the error of z, hence of every u(p) (times sqrt(W(p))) and of sum(u)
+    (times sqrt(sum W)), and stepping ends only once these keep every rank
+    within ``relative_tolerance`` of its exact value.
     """
     spark = items.sparkSession
     ensure_checkpoint_dir(spark)
     edges, parts = split_incidence(incidence(items), part_rows)
     sized = edges.join(parts, ["order_id", "_part"])
-    nodes = (
-        sized.groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("_orders"), F.sum(F.col("_size") - 1).alias("_weight"))
-        .select("product_id", "_weight")
-        .checkpoint()
+    nodes = reloaded(
+        sized.groupBy("product_id").agg(F.sum(F.col("_size") - 1).alias("_weight")),
+        "rank-nodes",
     )
-    n = nodes.count()
+    n, linked, total_weight = nodes.agg(
+        F.count(F.lit(1)), F.count(F.when(F.col("_weight") > 0, 1)), F.sum("_weight")
+    ).first()
     if n == 0:
         return nodes.select("product_id", F.lit(0.0).alias("rank"), F.lit(0).cast("bigint").alias("degree"))
     d = float(damping)
     keys = parts.select("order_id", "_part")
+    root_w = F.sqrt(F.col("_weight"))
 
-    def step(current: DataFrame) -> DataFrame:
-        shares = current.select(
-            "product_id", F.when(F.col("_weight") > 0, F.col("_u") / F.col("_weight")).otherwise(F.lit(0.0)).alias("_x")
-        )
-        if n <= BROADCAST_PRODUCTS:
-            # One id and one double per product, bounded by the check above.
-            shares = F.broadcast(shares)
-        joined = edges.join(shares, "product_id")
-        totals = joined.groupBy("order_id").agg(F.sum("_x").alias("_s"))
-        spread = keys.join(totals, "order_id")
-        inflow = (
-            joined.join(spread, ["order_id", "_part"])
-            .groupBy("product_id")
-            .agg(F.sum(F.col("_s") - F.col("_x")).alias("_in"))
-        )
+    def times_h(state: DataFrame, vector: str, out: str) -> DataFrame:
+        """``state`` with ``out`` = (I - d S) applied to column ``vector``."""
+        ax = _link_sums(edges, keys, state.select("product_id", (F.col(vector) / root_w).alias("_x")), n)
         return (
-            nodes.join(inflow, "product_id")
-            .join(current.select("product_id", F.col("_u").alias("_previous")), "product_id")
-            .select("product_id", "_weight", (1.0 + d * F.col("_in")).alias("_u"), "_previous")
+            state.join(ax, "product_id", "left")
+            .withColumn(out, F.col(vector) - F.lit(d) * F.coalesce("_ax", F.lit(0.0)) / root_w)
+            .drop("_ax")
         )
 
-    u = nodes.withColumn("_u", F.lit(1.0))
-    for _ in range(max_steps):
-        u = reloaded(step(u), "rank-step")
-        linked = u.where(F.col("_weight") > 0)
-        delta, spread = linked.agg(
-            F.max(F.abs(F.col("_u") - F.col("_previous")) / F.col("_weight")),
-            F.max(F.col("_weight") / F.col("_u")),
+    def error_bound(state: DataFrame, residual_norm: float) -> float:
+        """Largest relative rank error given the residual length, from the state's z."""
+        e = residual_norm / (1 - d)
+        u = root_w * F.col("_z")
+        u_low = F.greatest(F.lit(1.0), u - root_w * F.lit(e))
+        worst, total = state.agg(F.max(root_w * F.lit(e) / u_low), F.sum(u)).first()
+        total_low = max(float(n), (n - linked) + (total or 0.0) - (total_weight or 0) ** 0.5 * e)
+        share = (float(total_weight or 0) ** 0.5) * e / total_low
+        if share >= 1:
+            return float("inf")
+        return ((worst or 0.0) + share) / (1 - share)
+
+    state = nodes.where(F.col("_weight") > 0).select(
+        "product_id", "_weight", F.lit(0.0).alias("_z"), (1 / root_w).alias("_r"), (1 / root_w).alias("_p")
+    )
+    rr = nodes.where(F.col("_weight") > 0).agg(F.sum(1 / F.col("_weight"))).first()[0] or 0.0
+    steps = 0
+    while linked and rr > 0:
+        if steps >= max_steps:
+            raise RuntimeError(f"ranks still changing after {max_steps} steps")
+        steps += 1
+        current = reloaded(times_h(state, "_p", "_q"), "rank-step")
+        pq, rq, qq = current.agg(
+            F.sum(F.col("_p") * F.col("_q")), F.sum(F.col("_r") * F.col("_q")), F.sum(F.col("_q") * F.col("_q"))
         ).first()
-        u = u.drop("_previous")
-        if delta is None:
-            break
-        error = spread * delta * d / (1 - d)
-        if error < 1 and error / (1 - error) < relative_tolerance:
+        alpha = rr / pq
+        next_rr = max(rr - 2 * alpha * rq + alpha * alpha * qq, 0.0)
+        beta = next_rr / rr
+        new_r = F.col("_r") - F.lit(alpha) * F.col("_q")
+        state = current.select(
+            "product_id",
+            "_weight",
+            (F.col("_z") + F.lit(alpha) * F.col("_p")).alias("_z"),
+            new_r.alias("_r"),
+            (new_r + F.lit(beta) * F.col("_p")).alias("_p"),
+        )
+        rr = next_rr
+        if error_bound(state, rr**0.5) >= relative_tolerance / 2:
+            continue
+        # Predicted done: check against the true residual, and restart from it if short.
+        fixed = reloaded(times_h(state.select("product_id", "_weight", "_z"), "_z", "_hz"), "rank-check")
+        true_r = (1 / root_w) - F.col("_hz")
+        true_rr = fixed.agg(F.sum(true_r * true_r)).first()[0] or 0.0
+        if error_bound(fixed, true_rr**0.5) < relative_tolerance:
+            state = fixed
             break
-    else:
-        raise RuntimeError(f"ranks still changing after {max_steps} steps")
-    total = u.agg(F.sum("_u")).first()[0]
+        state = fixed.select("product_id", "_weight", "_z", true_r.alias("_r"), true_r.alias("_p"))
+        rr = true_rr
+    ranks = nodes.join(state.select("product_id", "_z"), "product_id", "left").select(
+        "product_id", F.when(F.col("_weight") > 0, root_w * F.col("_z")).otherwise(F.lit(1.0)).alias("_u")
+    )
+    total = ranks.agg(F.sum("_u")).first()[0]
     degrees = neighbour_counts(sized, listed_order_limit)
-    return u.join(degrees, "product_id").select("product_id", (F.col("_u") / F.lit(total)).alias("rank"), "degree")
+    return ranks.join(degrees, "product_id").select(
+        "product_id", (F.col("_u") / F.lit(total)).alias("rank"), "degree"
+    )
 
 
 def pair_support(items: DataFrame, listed_order_limit: int = LISTED_ORDER_LIMIT) -> DataFrame:
