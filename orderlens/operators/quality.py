@@ -48,8 +48,14 @@ LINE_REASONS = (
 
 def flag_order_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Every distinct order line with ``reasons``, the sorted list of problems found (maybe empty)."""
-    copies = Window.partitionBy("order_id", "order_item_id")
-    lines = items.withColumn("_copies", F.count(F.lit(1)).over(copies))
+    # Counted by a map-side-combined aggregation and joined back, so a line
+    # key with very many versions is neither held in one task nor shipped whole.
+    # Null keys form one group, as in a grouping, hence the null-safe match.
+    copies = items.groupBy(F.col("order_id").alias("_oid"), F.col("order_item_id").alias("_iid")).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    same = items["order_id"].eqNullSafe(copies["_oid"]) & items["order_item_id"].eqNullSafe(copies["_iid"])
+    lines = items.join(copies, same, "left").drop("_oid", "_iid")
     flagged = lines.join(_known(orders, "order_id", "_o"), "order_id", "left").join(
         _known(products, "product_id", "_p"), "product_id", "left"
     )

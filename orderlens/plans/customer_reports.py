@@ -63,5 +63,5 @@ def review_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_review_ids(spark: SparkSession, folder: str) -> DataFrame:
     return rev.shared_review_ids(
-        load.reviews(spark, folder, ("review_score", "review_comment_message"), partition_by=["review_id"])
+        load.reviews(spark, folder, ("review_score", "review_comment_message"))
     )

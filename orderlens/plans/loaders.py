@@ -2,8 +2,7 @@
 
 Each loader reads only the columns a report asks for, applies the report's
 row filters before deduplication so they reach the Parquet scan, and parses
-timestamp text into ``timestamp_ntz``.  Order-keyed tables are partitioned
-on ``order_id`` so that joins between them reuse one exchange.
+timestamp text into ``timestamp_ntz``.
 """
 
 from __future__ import annotations
@@ -38,8 +37,8 @@ def items(
     columns: Sequence[str] = ("price", "freight_value"),
     where: Column | None = None,
 ) -> DataFrame:
-    """Distinct order lines, hash-partitioned on ``order_id``."""
-    return read_distinct(spark, folder, "order_items", columns, where, partition_by=["order_id"])
+    """Distinct order lines."""
+    return read_distinct(spark, folder, "order_items", columns, where)
 
 
 def reviews(
@@ -47,15 +46,14 @@ def reviews(
     folder: str,
     columns: Sequence[str] = ("review_score",),
     where: Column | None = None,
-    partition_by: Sequence[str] = ("order_id",),
 ) -> DataFrame:
-    """Distinct review rows, hash-partitioned on ``order_id`` unless told otherwise."""
-    return read_distinct(spark, folder, "order_reviews", columns, where, partition_by=list(partition_by))
+    """Distinct review rows."""
+    return read_distinct(spark, folder, "order_reviews", columns, where)
 
 
 def payments(spark: SparkSession, folder: str, columns: Sequence[str], where: Column | None = None) -> DataFrame:
-    """Distinct payment rows, hash-partitioned on ``order_id``."""
-    return read_distinct(spark, folder, "order_payments", columns, where, partition_by=["order_id"])
+    """Distinct payment rows."""
+    return read_distinct(spark, folder, "order_payments", columns, where)
 
 
 def products(spark: SparkSession, folder: str, columns: Sequence[str] = ("product_category_name",)) -> DataFrame:

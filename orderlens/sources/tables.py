@@ -11,7 +11,7 @@ on that column reuse instead of shuffling the table again.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -58,16 +58,17 @@ def distinct_rows(
     name: str,
     columns: Iterable[str] | None = None,
     where: Column | None = None,
-    partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per distinct row of table ``name``, projected to ``columns``.
 
     The key columns are always kept.  ``where`` is a row predicate applied
-    before deduplication (equivalent, as copies agree on every column).  The
-    rows are hash-partitioned on ``partition_by`` (default: the first key
-    column) and then made distinct; the distinct aggregate is satisfied by
-    that partitioning, so it adds no second exchange, and a later join or
-    grouping on the same column adds none either.
+    before deduplication (equivalent, as copies agree on every column).
+    Copies are dropped inside each input task before the shuffle, and the
+    shuffle is keyed on every column, so a row copied many times, or a key
+    with many different rows, is spread over many tasks.  Later joins and
+    groupings add their own exchanges, which adaptive execution can split
+    when a key is skewed (a partitioning requested by hand would rule that
+    out).
     """
     key = TABLE_KEYS[name]
     if where is not None:
@@ -76,7 +77,7 @@ def distinct_rows(
     df = df.select(*wanted)
     if name in UNIQUE_TABLES:
         return df
-    return df.repartition(*(partition_by or key[:1])).distinct()
+    return df.distinct()
 
 
 def read_distinct(
@@ -85,10 +86,9 @@ def read_distinct(
     name: str,
     columns: Iterable[str] | None = None,
     where: Column | None = None,
-    partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read table ``name`` from ``folder`` and keep one row per distinct row."""
-    return distinct_rows(read_raw(spark, folder, name), name, columns, where, partition_by)
+    return distinct_rows(read_raw(spark, folder, name), name, columns, where)
 
 
 def parse_timestamps(df: DataFrame, columns: Iterable[str] = ORDER_TIMESTAMPS) -> DataFrame:

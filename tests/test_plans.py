@@ -47,7 +47,7 @@ def test_top_categories_is_a_top_k(spark, sf001):
     assert "TakeOrderedAndProject" in plan_text(kpi_reports.top_categories(spark, sf001))
 
 
-def test_dedup_and_join_share_one_exchange(spark, sf001):
+def test_dedup_combines_copies_before_the_shuffle(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
@@ -55,6 +55,14 @@ def test_dedup_and_join_share_one_exchange(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
-    # One exchange per table on order_id, one for the month grouping, one for the sort.
-    assert plan.count("Exchange hashpartitioning(order_id") == 2
+    # No partitioning requested by hand: it would keep adaptive execution from
+    # splitting a skewed join key.
+    assert "REPARTITION_BY_COL" not in plan
+    # Each table's copies are dropped by a partial aggregate under its first exchange.
+    lines = plan.splitlines()
+    scans = [i for i, line in enumerate(lines) if "Scan parquet" in line]
+    assert scans
+    for i in scans:
+        above = [line for line in lines[:i] if "Exchange" in line or "HashAggregate" in line]
+        assert "HashAggregate" in above[-1] and "Exchange" in above[-2]
     assert "SortMergeJoin" in plan
