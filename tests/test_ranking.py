@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from orderlens.operators.ranking import value_positions
+import random
+
+from pyspark.sql import functions as F
+
+from orderlens.operators.ranking import keyed_positions, value_positions
 
 
 def test_positions_match_brute_force(spark):
@@ -14,3 +18,20 @@ def test_positions_match_brute_force(spark):
     for v in set(present):
         assert got[v] == (sum(x < v for x in present), present.count(v), len(present))
     assert None not in got
+
+
+def test_keyed_positions_split_a_hot_key(spark):
+    # Made-up rows: one key with most rows, repeated values, a null key and a null value.
+    rng = random.Random(7)
+    rows = [("hot", rng.randrange(500)) for _ in range(3000)]
+    rows += [(f"k{i}", rng.randrange(500)) for i in range(300)]
+    rows += [(None, 5), (None, 5), (None, 9), ("k1", None)]
+    df = spark.createDataFrame(rows, "key string, v int")
+    got = {(r.key, r.v): (r.below, r.equal) for r in keyed_positions(df, "key", "v", F.col("v"), buckets=16).collect()}
+    want = {}
+    for key, v in rows:
+        if v is None:
+            continue
+        same = [x for k, x in rows if k == key and x is not None]
+        want[(key, v)] = (sum(x < v for x in same), sum(x == v for x in same))
+    assert got == want
