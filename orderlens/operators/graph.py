@@ -295,8 +295,13 @@ def product_rank(
             raise RuntimeError(f"ranks still changing after {max_steps} steps")
         steps += 1
         current = reloaded(times_h(state, "_p", "_q"), "rank-step")
-        pq, rq, qq = current.agg(
-            F.sum(F.col("_p") * F.col("_q")), F.sum(F.col("_r") * F.col("_q")), F.sum(F.col("_q") * F.col("_q"))
+        # The step sizes, and from the previous z a guess of the error bound.
+        pq, rq, qq, reach, total_u = current.agg(
+            F.sum(F.col("_p") * F.col("_q")),
+            F.sum(F.col("_r") * F.col("_q")),
+            F.sum(F.col("_q") * F.col("_q")),
+            F.max(root_w / F.greatest(F.lit(1.0), root_w * F.col("_z"))),
+            F.sum(root_w * F.col("_z")),
         ).first()
         alpha = rr / pq
         next_rr = max(rr - 2 * alpha * rq + alpha * alpha * qq, 0.0)
@@ -310,7 +315,10 @@ def product_rank(
             (new_r + F.lit(beta) * F.col("_p")).alias("_p"),
         )
         rr = next_rr
-        if error_bound(state, rr**0.5) >= relative_tolerance / 2:
+        e = rr**0.5 / (1 - d)
+        total_low = max(float(n), (n - linked) + (total_u or 0.0) - float(total_weight or 0) ** 0.5 * e)
+        share = float(total_weight or 0) ** 0.5 * e / total_low
+        if share >= 1 or ((reach or 0.0) * e + share) / (1 - share) >= relative_tolerance / 2:
             continue
         # Predicted done: check against the true residual, and restart from it if short.
         fixed = reloaded(times_h(state.select("product_id", "_weight", "_z"), "_z", "_hz"), "rank-check")
