@@ -8,7 +8,7 @@ to the delivery day; the delivered population is orders with status
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import (
@@ -21,7 +21,6 @@ from orderlens.functions import (
     seconds_between,
 )
 from orderlens.operators.kpis import line_gross
-from orderlens.operators.ranking import keyed_positions
 
 
 def delivered_orders(orders: DataFrame) -> DataFrame:
@@ -264,19 +263,7 @@ def order_lifecycle_events(orders: DataFrame) -> DataFrame:
         *[F.struct(F.lit(e).alias("event"), F.col(c).alias("event_time")) for e, c in LIFECYCLE_EVENTS]
     )
     rows = orders.select("order_id", "order_status", F.inline(events)).where(F.col("event_time").isNotNull())
-    # Seconds since 1970 of the zone-free time, only to bucket the times.
-    seconds = (
-        F.unix_date(F.to_date("event_time")) * 86400
-        + F.hour("event_time") * 3600
-        + F.minute("event_time") * 60
-        + F.second("event_time")
-    )
-    positions = keyed_positions(rows, "order_id", "event_time", seconds).select(
-        F.col("order_id").alias("_oid"), F.col("event_time").alias("_t"), "below"
-    )
-    same = rows["order_id"].eqNullSafe(positions["_oid"]) & (rows["event_time"] == positions["_t"])
-    return (
-        rows.join(positions, same)
-        .select("order_id", "order_status", "event", "event_time", (F.col("below") + 1).cast("int").alias("step"))
-        .orderBy("order_id", "event_time", "event")
-    )
+    # Rows sharing an order_id are copies, so after deduplication a window per
+    # order holds at most five events.
+    step = F.rank().over(Window.partitionBy("order_id").orderBy("event_time"))
+    return rows.withColumn("step", step.cast("int")).orderBy("order_id", "event_time", "event")

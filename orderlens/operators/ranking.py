@@ -55,34 +55,3 @@ def value_positions(df: DataFrame, column: str, bounds: list[float] | None = Non
         F.col("equal").cast("bigint").alias("equal"),
         F.col("total").cast("bigint").alias("total"),
     )
-
-
-def keyed_positions(df: DataFrame, key: str, column: str, numeric: F.Column, buckets: int = 64) -> DataFrame:
-    """Per distinct (``key``, non-null ``column``): rows of that key with a smaller value, and rows with it.
-
-    Returns ``key, column, below, equal``.  ``numeric`` is a non-decreasing
-    numeric image of ``column``, used only to cut values into buckets at
-    global approximate quantiles.  Running counts are taken per (key,
-    bucket), so a key holding a large part of all rows is spread over many
-    tasks, and each bucket is offset by the key's earlier buckets (at most
-    ``buckets`` rows per key).  Null keys form one group, as in a grouping.
-    """
-    rows = df.where(F.col(column).isNotNull())
-    bounds = bucket_bounds(rows.select(numeric.alias("_v")), ["_v"], buckets)["_v"]
-    hist = rows.groupBy(key, column).agg(F.count(F.lit(1)).alias("equal"))
-    bucketed = hist.withColumn("_b", _bucket(numeric.cast("double"), bounds))
-    inside = Window.partitionBy(key, "_b").orderBy(column).rowsBetween(Window.unboundedPreceding, -1)
-    local = bucketed.withColumn("_local", F.coalesce(F.sum("equal").over(inside), F.lit(0)))
-    earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        bucketed.groupBy(F.col(key).alias("_key"), F.col("_b").alias("_bucket"))
-        .agg(F.sum("equal").alias("_size"))
-        .withColumn("_offset", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
-    )
-    same = local[key].eqNullSafe(offsets["_key"]) & (local["_b"] == offsets["_bucket"])
-    return local.join(offsets, same).select(
-        key,
-        column,
-        (F.col("_local") + F.col("_offset")).cast("bigint").alias("below"),
-        F.col("equal").cast("bigint").alias("equal"),
-    )
