@@ -14,8 +14,9 @@ and sets with too few live lists, drop out early.
 Large groups are never listed pair by pair.  Each list first compares its
 members with one pivot, the member with the fewest words of its own.  Only
 members that end up in another component than the pivot are then compared
-with the rest, and only if the shingles they share with anyone could reach the
-threshold.  Every link is confirmed on the full sets.
+with the rest, and only where two upper bounds on the overlap leave room for a
+link: the shingles each set shares with anyone, and the difference of the sets'
+parity bitmaps.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import mix, row_of, shingles, split_words
+from orderlens.llm.words import mix, portions, row_of, shingles, split_words
 from orderlens.operators.components import connected_components
 from orderlens.session import reloaded
 
@@ -39,6 +40,8 @@ MATCHES = 12
 PERCENT = 75
 _ORDERS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _TILE = 8192
+#: Length of a set's parity bitmap, in 64-bit words.
+_BITMAP = 16
 
 
 def signatures(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -64,7 +67,7 @@ def _set_hashes(values: np.ndarray, starts: np.ndarray) -> pa.Array:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in portions(batches):
         values, starts = shingles(split_words(pc.ascii_lower(batch.column("text"))), WIDTH)
         marks = signatures(values, starts)
         marks[np.diff(starts) == 0] = 0
@@ -79,17 +82,34 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def parity_bitmaps(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per row, the parity of the number of values that hash to each bit.
+
+    Bits in which two rows differ never outnumber the values only one of them has.
+    """
+    bits = _BITMAP * 64
+    rows = len(starts) - 1
+    places = row_of(starts) * bits + (mix(values) % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(places, minlength=rows * bits).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(rows, bits), axis=1).view(np.uint64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in portions(batches):
         values, starts = shingles(split_words(pc.ascii_lower(batch.column("text"))), WIDTH)
-        yield pa.RecordBatch.from_arrays([_set_hashes(values, starts), _lists(values, starts)], names=["id", "shingles"])
+        bitmaps = parity_bitmaps(values, starts).ravel()
+        yield pa.RecordBatch.from_arrays(
+            [_set_hashes(values, starts), _lists(values, starts), _lists(bitmaps, np.arange(len(starts)) * _BITMAP)],
+            names=["id", "shingles", "bitmap"],
+        )
 
 
 def _live_lists(sets: DataFrame) -> DataFrame:
     """``id, n, lists``: the lists each set is posted in, shortest first, without the longest ``MATCHES - 1``."""
     posted = sets.select("id", "n", F.posexplode("signature")).select("id", "n", F.xxhash64("pos", "col").alias("list"))
     shared = posted.groupBy("list").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
-    live = posted.join(shared, "list").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("length", "list"))).alias("live"))
+    lengths = F.sort_array(F.collect_list(F.struct("length", "list")))
+    live = posted.join(shared, "list").groupBy("id", "n").agg(lengths.alias("live"))
     enough = live.where(F.size("live") >= MATCHES)
     return enough.select(
         "id", "n", F.col("live.list").alias("live"), F.slice("live.list", 1, F.size("live") - (MATCHES - 1)).alias("lists")
@@ -105,9 +125,13 @@ def _with_shared(sets: DataFrame) -> DataFrame:
 
 
 def _could_link(a: str, b: str) -> F.Column:
-    """Whether the shingles each side shares with anyone leave room for a link between them."""
+    """Whether two upper bounds on the overlap of two sets leave room for a link."""
     total = F.col(f"{a}.n") + F.col(f"{b}.n")
-    return F.least(f"{a}.shared", f"{b}.shared") * (100 + PERCENT) >= total * PERCENT
+    differing = F.aggregate(
+        F.zip_with(f"{a}.bitmap", f"{b}.bitmap", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x
+    )
+    most = F.least(f"{a}.shared", f"{b}.shared")
+    return (most * (100 + PERCENT) >= total * PERCENT) & ((total - differing) * (100 + PERCENT) >= total * 2 * PERCENT)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -121,16 +145,17 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _pivot_pairs(posted: DataFrame) -> DataFrame:
     """Each list's members with its pivot."""
-    pivots = posted.groupBy("list").agg(F.max(F.struct((F.col("shared") / F.col("n")).alias("own"), "id", "n", "shared")).alias("p"))
-    pivots = pivots.select("list", "p.id", "p.n", "p.shared")
-    met = posted.alias("x").join(pivots.alias("y"), (F.col("x.list") == F.col("y.list")) & (F.col("x.id") != F.col("y.id")) & _could_link("x", "y"))
+    fewest_own = F.max(F.struct((F.col("shared") / F.col("n")).alias("common"), "id", "n", "shared", "bitmap"))
+    pivots = posted.groupBy("list").agg(fewest_own.alias("p")).select("list", "p.id", "p.n", "p.shared", "p.bitmap")
+    x, y = posted.alias("x"), pivots.alias("y")
+    met = x.join(y, (F.col("x.list") == F.col("y.list")) & (F.col("x.id") != F.col("y.id")) & _could_link("x", "y"))
     return met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
 def _open_pairs(posted: DataFrame) -> DataFrame:
     """Pairs of one list that lie in different components, each listed in the first list they share."""
     main = posted.groupBy("list").agg(
-        F.max(F.struct((F.col("shared") / F.col("n")).alias("own"), "id", "component"))["component"].alias("main"),
+        F.max(F.struct((F.col("shared") / F.col("n")).alias("common"), "id", "component"))["component"].alias("main"),
         F.min("component").alias("low"),
         F.max("component").alias("high"),
     )
@@ -173,14 +198,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     live = reloaded(_live_lists(sets), "lists")
     held = sets.join(live, "id", "left_semi").select("doc_id")
     texts = documents.select("doc_id", "text").join(held, "doc_id", "left_semi")
-    full = texts.mapInArrow(_sets, "id bigint, shingles array<bigint>").dropDuplicates(["id"])
+    full = texts.mapInArrow(_sets, "id bigint, shingles array<bigint>, bitmap array<bigint>").dropDuplicates(["id"])
     near = reloaded(_with_shared(reloaded(live.join(full, "id"), "full-sets")), "near-sets")
 
-    posted = near.select("id", "n", "shared", "lists", F.explode("lists").alias("list"))
+    posted = near.select("id", "n", "shared", "bitmap", "lists", F.explode("lists").alias("list"))
     links = reloaded(_confirmed(_pivot_pairs(posted), near), "links")
     groups = connected_components(links)
+    component = F.coalesce("component", "id").alias("component")
     placed = near.join(groups, near["id"] == groups["node"], "left").select(
-        "id", "n", "shared", "lists", F.explode("lists").alias("list"), F.coalesce("component", "id").alias("component")
+        "id", "n", "shared", "bitmap", "lists", F.explode("lists").alias("list"), component
     )
     more = _confirmed(_open_pairs(reloaded(placed, "placed")), near)
     joined = connected_components(links.union(more))

@@ -7,6 +7,7 @@ a batch is looked at once and occurrences are 32-bit codes into that list.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: Bytes of text handled at once, unless one text alone is longer.
+PORTION = 8 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,6 +43,24 @@ def split_words(texts: pa.Array) -> Words:
     return Words(codes, starts, coded.dictionary)
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in slices with at most ``PORTION`` bytes of text, or one row."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        begin = 0
+        while begin < batch.num_rows:
+            passed = ends[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(ends, passed + PORTION, side="right")))
+            yield batch.slice(begin, end - begin)
+            begin = end
+
+
+def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions ``starts[i], starts[i] + 1, ...``, ``sizes[i]`` of them, for each ``i`` in turn."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
