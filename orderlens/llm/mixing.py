@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from orderlens.session import reloaded
 
 #: Documents that fly together; a source of any size is cut into blocks of about this many.
-BLOCK = 20_000
+BLOCK = 4_000
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_REPEATS = 2.0
