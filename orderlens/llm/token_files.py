@@ -21,6 +21,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ END_ID = 1
 MAGIC = b"PFR1"
 #: Distinct words whose ids a task remembers between portions of text.
 REMEMBERED = 1_000_000
+#: Most files whose starts (16 bytes each) are broadcast to readers; more are joined by a shuffle.
+BROADCAST_FILES = 500_000
 
 
 def pack(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
@@ -121,7 +125,7 @@ class WordEncoder:
     def _learn(self, words: pa.Array) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        fresh = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
+        fresh = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
         self.words = pa.concat_arrays([self.words, words])
         self.ids = np.concatenate([self.ids, fresh])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
@@ -132,23 +136,30 @@ class WordEncoder:
         if len(self.words) > REMEMBERED:
             self.words, self.ids, self.starts = self.words.slice(0, 0), self.ids[:0], self.starts[:1]
         vocabulary = words.vocabulary
-        new = vocabulary.filter(pc.invert(pc.is_in(vocabulary, value_set=self.words)))
-        if len(new):
-            self._learn(new)
-        known = pc.index_in(vocabulary, value_set=self.words).to_numpy(zero_copy_only=False).astype(np.int64)
+        places = pc.index_in(vocabulary, value_set=self.words)
+        new, known = places.is_null().to_numpy(zero_copy_only=False), places.fill_null(0).to_numpy().astype(np.int64)
+        known[new] = len(self.words) + np.arange(new.sum())
+        if new.any():
+            self._learn(vocabulary.filter(pa.array(new)))
         begins, sizes = self.starts[:-1][known][words.codes], np.diff(self.starts)[known][words.codes]
         ends = np.concatenate([[0], np.cumsum(sizes)])[words.starts]
-        places = ends[1:] + np.arange(len(ends) - 1)
-        out = np.full(int(ends[-1]) + len(places), END_ID, np.uint32)
+        closing = ends[1:] + np.arange(len(ends) - 1)
+        out = np.full(int(ends[-1]) + len(closing), END_ID, np.uint32)
         inner = np.ones(len(out), bool)
-        inner[places] = False
+        inner[closing] = False
         out[inner] = self.ids[runs(begins, sizes)]
         return out, np.diff(ends) + 1
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary_file: str) -> WordEncoder:
+    """The encoder of this worker process, whose tasks share what it remembers."""
+    return WordEncoder(vocabulary_file)
+
+
 def _writer(vocabulary_file: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary_file)
+        encoder = _encoder(vocabulary_file)
         for batch in portions(batches):
             ids, counts = encoder.encode(batch.column("text"))
             doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
@@ -194,8 +205,9 @@ def read_token_files(spark, folder: str) -> DataFrame:
     files = spark.read.parquet(folder)
     sizes = sorted(files.select("first_doc_id", "n_ids").collect())
     before = np.cumsum([0, *(n for _, n in sizes)]).tolist()
-    # One row per file, each of which holds megabytes of text.
     offsets = spark.createDataFrame([(d, b) for (d, _), b in zip(sizes, before)], "first_doc_id bigint, first bigint")
+    if len(sizes) <= BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
     return files.join(offsets, "first_doc_id").select("first", "file").mapInArrow(
         _read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
     )
