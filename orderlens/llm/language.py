@@ -22,12 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import mix, split_words
+from orderlens.llm.words import mix, portions, row_of, runs, split_words
 
-ORDERS = (1, 2, 3, 4)
+#: Characters in the longest n-grams; all shorter ones count too.
+LONGEST = 3
 BUCKETS = 1 << 16
 #: At most about this many labelled texts, drawn by a hash of their id, train the weights.
-TRAINING_TEXTS = 6000
+TRAINING_TEXTS = 2000
 UNKNOWN = "und"
 
 
@@ -42,62 +43,44 @@ class LanguageModel(NamedTuple):
 
 
 def ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash buckets of the character n-grams of each word, and the word each belongs to.
+    """Hash buckets of each word's character n-grams, and where each word's begin.
 
     Words are lower-cased and marked at both ends, so ``_de_`` differs from ``de`` inside a word.
     """
     marked = pc.binary_join_element_wise("_", pc.utf8_lower(vocabulary), "_", "")
     points = np.frombuffer("".join(marked.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
     lengths = pc.utf8_length(marked).to_numpy(zero_copy_only=False).astype(np.int64)
-    ends = np.repeat(np.cumsum(lengths), lengths)
-    owners = np.repeat(np.arange(len(lengths)), lengths)
-    rolled = np.zeros(len(points), np.uint64)
-    found, words = [], []
-    for order in range(1, max(ORDERS) + 1):
-        n = len(points) - order + 1
-        if n <= 0:
-            break
-        rolled[:n] = mix(rolled[:n] * np.uint64(0x9E3779B97F4A7C15) + points[order - 1 :] + np.uint64(1))
-        if order in ORDERS:
-            inside = np.arange(n) + order <= ends[:n]
-            found.append((rolled[:n][inside] % np.uint64(BUCKETS)).astype(np.int32))
-            words.append(owners[:n][inside])
-    if not found:
-        return np.empty(0, np.int32), np.empty(0, np.int64)
-    return np.concatenate(found), np.concatenate(words)
-
-
-def _text_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per text, its n-gram buckets in ascending order and their counts."""
+    begins = np.cumsum(lengths) - lengths
+    sizes = [np.maximum(lengths - order, 0) for order in range(LONGEST)]
+    starts = np.concatenate([[0], np.cumsum(sum(sizes))])
+    buckets, rolled, ahead = np.empty(starts[-1], np.int32), np.zeros(len(points), np.uint64), starts[:-1]
+    for order, size in enumerate(sizes):
+        n = max(0, len(points) - order)
+        rolled[:n] = mix(rolled[:n] * np.uint64(0x9E3779B97F4A7C15) + points[order:] + np.uint64(1))
+        buckets[runs(ahead, size)] = rolled[runs(begins, size)] % np.uint64(BUCKETS)
+        ahead = ahead + size
+    return buckets, starts
+
+
+def _text_ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per text, the n-gram buckets of its distinct words, and how often the text has the word of each."""
     words = split_words(texts)
-    buckets, owners = ngrams(words.vocabulary)
-    order = np.argsort(owners, kind="stable")
-    buckets, starts = buckets[order], np.searchsorted(owners[order], np.arange(len(words.vocabulary) + 1))
+    buckets, starts = ngrams(words.vocabulary)
     for begin, end in zip(words.starts[:-1].tolist(), words.starts[1:].tolist()):
         used, times = np.unique(words.codes[begin:end], return_counts=True)
-        parts = [buckets[starts[w] : starts[w + 1]] for w in used.tolist()]
         sizes = starts[used + 1] - starts[used]
-        totals = np.bincount(
-            np.concatenate(parts) if parts else np.empty(0, np.int32), np.repeat(times, sizes).astype(float), BUCKETS
-        )
-        held = np.flatnonzero(totals)
-        yield held, totals[held]
+        yield buckets[runs(starts[used], sizes)], np.repeat(times, sizes)
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts that hold each n-gram bucket, summed over this task; bucket -1 counts the texts."""
     seen, texts = np.zeros(BUCKETS, np.int64), 0
-    for batch in batches:
-        words = split_words(batch.column("text"))
-        buckets, owners = ngrams(words.vocabulary)
-        order = np.argsort(owners, kind="stable")
-        buckets, starts = buckets[order], np.searchsorted(owners[order], np.arange(len(words.vocabulary) + 1))
-        mark = np.zeros(BUCKETS, bool)
-        for begin, end in zip(words.starts[:-1].tolist(), words.starts[1:].tolist()):
+    mark = np.zeros(BUCKETS, bool)
+    for batch in portions(batches):
+        for buckets, _ in _text_ngrams(batch.column("text")):
             mark[:] = False
-            for word in np.unique(words.codes[begin:end]).tolist():
-                mark[buckets[starts[word] : starts[word + 1]]] = True
-            seen += mark
+            mark[buckets] = True
+            seen[np.flatnonzero(mark)] += 1
         texts += batch.num_rows
     held = np.flatnonzero(seen)
     yield pa.RecordBatch.from_arrays(
@@ -106,13 +89,14 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = list(_text_counts(batch.column("text")))
+    for batch in portions(batches):
+        totals = [np.bincount(b, n, BUCKETS) for b, n in _text_ngrams(batch.column("text"))]
+        found = [(np.flatnonzero(t), t[t > 0]) for t in totals]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("lang"),
-                pa.array([b for b, _ in found], pa.list_(pa.int64())),
-                pa.array([c for _, c in found], pa.list_(pa.float64())),
+                pa.array([b.tobytes() for b, _ in found], pa.binary()),
+                pa.array([c.tobytes() for _, c in found], pa.binary()),
             ],
             names=["lang", "buckets", "counts"],
         )
@@ -126,7 +110,7 @@ def fit_ftrl(
     beta: float = 1.0,
     l1: float = 0.02,
     l2: float = 0.001,
-    passes: int = 3,
+    passes: int = 2,
 ) -> np.ndarray:
     """Weights ``[BUCKETS + 1, classes]`` of a multinomial regression; the last row is the bias.
 
@@ -165,7 +149,7 @@ def calibrate(scores: np.ndarray, labels: np.ndarray) -> float:
         top = scaled.max(axis=1)
         return float(np.mean(top + np.log(np.exp(scaled - top[:, None]).sum(axis=1)) - scaled[np.arange(len(labels)), labels]))
 
-    return min(np.geomspace(0.02, 20, 120).tolist(), key=loss) if len(labels) else 1.0
+    return min(np.geomspace(0.2, 20, 80).tolist(), key=loss) if len(labels) else 1.0
 
 
 def train(labelled: DataFrame) -> LanguageModel:
@@ -188,12 +172,13 @@ def train(labelled: DataFrame) -> LanguageModel:
     share = min(1.0, TRAINING_TEXTS / texts)
     drawn = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1
     sample = usable.where(drawn).select("text", "lang").mapInArrow(
-        _features, "lang string, buckets array<bigint>, counts array<double>"
+        _features, "lang string, buckets binary, counts binary"
     )
     rows, names = [], []
-    for lang, held, counts in sorted(sample.collect(), key=lambda r: (r[0], r[1], r[2])):
-        values = np.array(counts) * idf[held] if held else np.empty(0)
-        rows.append((np.append(np.array(held, np.int64), BUCKETS), np.append(values / max(values.sum(), 1e-9) * 20, 1.0)))
+    for lang, found, counts in sorted(map(tuple, sample.collect())):
+        held = np.frombuffer(found, np.int64)
+        values = np.frombuffer(counts) * idf[held]
+        rows.append((np.append(held, BUCKETS), np.append(values / max(values.sum(), 1e-9) * 20, 1.0)))
         names.append(lang)
     languages = sorted(set(names))
     labels = np.array([languages.index(x) for x in names], np.int64)
@@ -207,15 +192,12 @@ def train(labelled: DataFrame) -> LanguageModel:
 def predict(texts: pa.Array, model: LanguageModel) -> pd.DataFrame:
     """``lang_pred, score`` of each text; a null text or one without a letter is ``und`` with score 0."""
     words = split_words(texts)
-    buckets, owners = ngrams(words.vocabulary)
-    size = len(words.vocabulary)
-    columns = [np.bincount(owners, model.weights[buckets, c], size) for c in range(len(model.languages))]
-    per_word = np.stack([*columns, np.bincount(owners, model.idf[buckets], size)], axis=1).astype(np.float64)
-    lettered = pc.match_substring_regex(words.vocabulary, r"\pL").to_numpy(zero_copy_only=False)
-    ends = np.zeros((len(words.codes) + 1, per_word.shape[1] + 1))
-    np.cumsum(per_word[words.codes], axis=0, out=ends[1:, :-1])
-    np.cumsum(lettered[words.codes], out=ends[1:, -1])
-    sums = ends[words.starts[1:]] - ends[words.starts[:-1]]
+    buckets, starts = ngrams(words.vocabulary)
+    owners, size = row_of(starts), len(words.vocabulary)
+    totals = [np.bincount(owners, values[buckets], size) for values in (*model.weights.T, model.idf)]
+    totals.append(pc.match_substring_regex(words.vocabulary, r"\pL").to_numpy(zero_copy_only=False))
+    rows = row_of(words.starts)
+    sums = np.stack([np.bincount(rows, t[words.codes], len(texts)) for t in totals], axis=1)
     known = (sums[:, -1] > 0) & bool(model.languages)
     if not model.languages:
         return pd.DataFrame({"lang_pred": UNKNOWN, "score": np.zeros(len(sums))})
@@ -233,7 +215,7 @@ def predict(texts: pa.Array, model: LanguageModel) -> pd.DataFrame:
 
 def _predictor(model: LanguageModel, keep: list[str]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             found = pa.RecordBatch.from_pandas(predict(batch.column("text"), model), preserve_index=False)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in keep), *found.columns], names=[*keep, "lang_pred", "score"]
