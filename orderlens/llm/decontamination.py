@@ -23,13 +23,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import Words, hashes, mix, portions, row_of, split_words
+from orderlens.llm.words import hashes, mix, portions, row_of, split_words
+from orderlens.session import reloaded
 
 #: Words hash into this many columns of the passage matrix.
 COLUMNS = 1 << 15
 RANK = 48
-#: Words from one passage start to the next; a passage spans two steps.
-STEP = 32
+#: Words from one passage start to the next.
+STEP = 16
+#: Passage lengths in steps; an item is compared with the shortest passages that can hold it.
+SPANS = (2, 4, 8)
 #: Cosine from which a passage counts as a candidate for an item.
 NEAR = 0.5
 #: Share of an item's words that must occur in order in the document.
@@ -47,31 +50,48 @@ class Space(NamedTuple):
     projection: np.ndarray
 
 
-def _coded(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """Lower-cased words of each text, and the hash of each distinct word without punctuation at its ends."""
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 32-bit hash of every word, lower-cased and without punctuation at its ends, and each text's start."""
     words = split_words(pc.utf8_lower(texts))
-    return words, hashes(pc.utf8_trim(words.vocabulary, ".,;:!?\"'()[]|*#$%&"))
+    plain = hashes(pc.utf8_trim(words.vocabulary, ".,;:!?\"'()[]|*#$%&"))
+    return (mix(plain) >> np.uint64(32)).astype(np.uint32)[words.codes], words.starts
 
 
-def _columns(word_hashes: np.ndarray) -> np.ndarray:
-    return (mix(word_hashes) % np.uint64(COLUMNS)).astype(np.int64)
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in portions(batches):
+        found, starts = word_hashes(batch.column("text"))
+        offsets = pa.py_buffer((starts * 4).astype(np.int32))
+        packed = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, offsets, pa.py_buffer(found)])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], names=["doc_id", "words"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Batches with the word hashes of all their texts and each text's start among them."""
+    for batch in portions(batches, "words"):
+        column = batch.column("words")
+        offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+        found = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].view(np.uint32)
+        yield batch, found, (offsets - offsets[0]).astype(np.int64) // 4
+
+
+def _columns(found: np.ndarray) -> np.ndarray:
+    return (found % COLUMNS).astype(np.int64)
 
 
-def _steps(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _steps(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each step of ``STEP`` words begins among all words, and the text it belongs to."""
-    counts = np.diff(words.starts)
+    counts = np.diff(starts)
     steps = -(-counts // STEP)
     owners = np.repeat(np.arange(len(counts)), steps)
     inside = np.arange(len(owners)) - np.repeat(np.cumsum(steps) - steps, steps)
-    return words.starts[owners] + inside * STEP, owners
+    return starts[owners] + inside * STEP, owners
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts hold a word of each column, summed over this task; the last number counts the texts."""
     seen = np.zeros(COLUMNS + 1)
-    for batch in portions(batches):
-        words, word_hashes = _coded(batch.column("text"))
-        pairs = row_of(words.starts) * COLUMNS + _columns(word_hashes)[words.codes]
+    for batch, found, starts in _decoded(batches):
+        pairs = row_of(starts) * COLUMNS + _columns(found)
         pairs.sort()
         fresh = np.diff(pairs, prepend=-1) > 0
         seen[:-1] += np.bincount(pairs[fresh] % COLUMNS, minlength=COLUMNS)
@@ -111,32 +131,31 @@ def _range_finder(idf: np.ndarray):
         start = np.random.default_rng(7).standard_normal((COLUMNS, RANK)).astype(np.float32)
         weighted = start * idf[:, None]
         total = np.zeros((COLUMNS, RANK), np.float32)
-        for batch in portions(batches):
-            words, word_hashes = _coded(batch.column("text"))
-            if not len(words.codes):
+        for _, found, starts in _decoded(batches):
+            if not len(found):
                 continue
-            columns = _columns(word_hashes)[words.codes]
-            heads, _ = _steps(words)
-            length = np.diff(np.append(heads, len(columns)))
-            norms = np.sqrt(np.add.reduceat(idf[columns] ** 2, heads))
-            passages = np.add.reduceat(weighted[columns], heads, axis=0) / np.maximum(norms, 1e-6)[:, None] ** 2
-            order = np.argsort(columns, kind="stable")
-            used, begins = np.unique(columns[order], return_index=True)
-            total[used] += np.add.reduceat(np.repeat(passages, length, axis=0)[order], begins, axis=0) * idf[used, None]
+            columns = _columns(found)
+            heads, _ = _steps(starts)
+            norms = np.add.reduceat(idf[columns] ** 2, heads)
+            passages = np.add.reduceat(weighted[columns], heads, axis=0) / np.maximum(norms, 1e-9)[:, None]
+            passage_of = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(columns))))
+            for k in range(RANK):
+                total[:, k] += np.bincount(columns, passages[:, k][passage_of], COLUMNS)
+        total *= idf[:, None]
         yield _as_parts(total.ravel(), 4096 * RANK // 16)
 
     return multiply
 
 
-def fit_space(texts: DataFrame) -> Space:
-    """The latent space of all passages of ``texts`` (``text``).
+def fit_space(encoded: DataFrame) -> Space:
+    """The latent space of all passages of ``encoded`` (``words``, the word hashes of each text).
 
     Only sums over tasks reach the driver: ``COLUMNS`` document frequencies and
     a ``COLUMNS`` by ``RANK`` matrix.
     """
-    counted = _added(texts.mapInArrow(_document_frequencies, PARTS), COLUMNS + 1)
+    counted = _added(encoded.mapInArrow(_document_frequencies, PARTS), COLUMNS + 1)
     idf = (np.log((counted[-1] + 1) / (counted[:-1] + 1)) + 0.05).astype(np.float32)
-    spread = _added(texts.mapInArrow(_range_finder(idf), PARTS), COLUMNS * RANK).reshape(COLUMNS, RANK)
+    spread = _added(encoded.mapInArrow(_range_finder(idf), PARTS), COLUMNS * RANK).reshape(COLUMNS, RANK)
     basis, _ = np.linalg.qr(spread)
     return Space((basis * idf[:, None]).astype(np.float32))
 
@@ -158,32 +177,43 @@ def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
-def _searcher(space: Space, items: list[tuple[int, np.ndarray]], vectors: np.ndarray):
-    """Search every passage for a block of items given by their words and their places in the space."""
+def _place(space: Space, items: list[np.ndarray]) -> np.ndarray:
+    """Unit vectors of the items in the latent space."""
+    places = np.stack([space.projection[_columns(item)].sum(axis=0) for item in items])
+    return places / np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
+
+
+def overlap(item: np.ndarray, passage: np.ndarray) -> float:
+    """Share of the item's words that the passage has in order; 0 if it lacks too much of the answer."""
+    share = common_subsequence(item, passage) / len(item)
+    answer = item[-max(1, round(ANSWER * len(item))) :]
+    return share if common_subsequence(answer, passage) * 2 >= len(answer) else 0.0
+
+
+def _searcher(space: Space, items: list[tuple[int, np.ndarray]]):
+    """Search every passage for a block of items, given by id and word hashes."""
+    spans = np.array([next((s for s in SPANS if s * STEP >= len(item)), SPANS[-1]) for _, item in items])
+    vectors = _place(space, [item for _, item in items])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch, words, starts in _decoded(batches):
             found: list[tuple] = []
-            words, word_hashes = _coded(batch.column("text"))
-            if len(words.codes):
-                heads, owners = _steps(words)
-                columns = _columns(word_hashes)
-                steps = np.add.reduceat(space.projection[columns][words.codes], heads, axis=0)
-                follows = np.append(owners[1:] == owners[:-1], False)
-                steps[follows] += np.where(follows[:, None], np.roll(steps, -1, axis=0), 0)[follows]
-                steps /= np.maximum(np.linalg.norm(steps, axis=1, keepdims=True), 1e-9)
-                passage, item = np.nonzero(steps @ vectors.T >= NEAR)
-                doc_ids = batch.column("doc_id")
-                for p, i in zip(passage.tolist(), item.tolist()):
+            heads, owners = _steps(starts)
+            sums = np.add.reduceat(space.projection[_columns(words)], heads, axis=0) if len(words) else np.zeros((0, RANK))
+            for span in SPANS:
+                # Twice as long: add the passage that follows in the same text.
+                half = span // 2
+                follows = np.flatnonzero(owners[half:] == owners[:-half])
+                sums[follows] += sums[follows + half]
+                asked = np.flatnonzero(spans == span)
+                units = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+                near, item = np.nonzero(units @ vectors[asked].T >= NEAR)
+                for head, owner, i in zip(heads[near].tolist(), owners[near].tolist(), asked[item].tolist()):
                     wanted = items[i][1]
-                    begin, end = words.starts[owners[p]], words.starts[owners[p] + 1]
-                    window = words.codes[max(begin, heads[p] - len(wanted)) : min(end, heads[p] + 2 * STEP + len(wanted))]
-                    share = common_subsequence(wanted, word_hashes[window]) / len(wanted)
-                    if share < IN_ORDER:
-                        continue
-                    answer = wanted[-max(1, round(ANSWER * len(wanted))) :]
-                    if common_subsequence(answer, word_hashes[window]) * 2 >= len(answer):
-                        found.append((doc_ids[owners[p]].as_py(), items[i][0], share))
+                    begin, end = head - len(wanted), head + span * STEP + len(wanted)
+                    passage = words[max(starts[owner], begin) : min(starts[owner + 1], end)]
+                    if np.isin(wanted, passage).mean() >= IN_ORDER and (share := overlap(wanted, passage)) >= IN_ORDER:
+                        found.append((batch.column("doc_id")[owner].as_py(), items[i][0], share))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f[k] for f in found], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
                 names=["doc_id", "item_id", "overlap"],
@@ -202,22 +232,18 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     table on either side gives an empty result.  Other columns are ignored.
     """
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
+    encoded = reloaded(texts.mapInArrow(_encode, "doc_id bigint, words binary"), "passages")
     asked = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
     blocks = max(1, -(-asked.count() // ITEMS))
-    space = fit_space(texts.select("text"))
+    space = fit_space(encoded)
     results = []
     for block in range(blocks):
         # Blocks hold about ITEMS items each, whatever the benchmark's length.
         rows = asked.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        words, word_hashes = _coded(pa.array([r.text for r in rows], pa.string()))
-        filled = np.flatnonzero(np.diff(words.starts))
-        items = [(rows[i].item_id, word_hashes[words.codes[words.starts[i] : words.starts[i + 1]]]) for i in filled.tolist()]
-        if not items:
-            continue
-        places = np.stack([space.projection[_columns(w)].sum(axis=0) for _, w in items])
-        places /= np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
-        search = _searcher(space, items, places)
-        results.append(texts.mapInArrow(search, "doc_id bigint, item_id bigint, overlap double"))
+        words, starts = word_hashes(pa.array([r.text for r in rows], pa.string()))
+        items = [(r.item_id, words[a:b]) for r, a, b in zip(rows, starts[:-1], starts[1:]) if b > a]
+        if items:
+            results.append(encoded.mapInArrow(_searcher(space, items), "doc_id bigint, item_id bigint, overlap double"))
     if not results:
         return texts.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, overlap double")
     every = results[0]
