@@ -34,7 +34,9 @@ STEP = 16
 #: Passage lengths in steps; an item is compared with the shortest passages that can hold it.
 SPANS = (2, 4, 8)
 #: Cosine from which a passage counts as a candidate for an item.
-NEAR = 0.5
+NEAR = 0.55
+#: Words found in a larger share of the texts say nothing about a passage.
+COMMON = 0.1
 #: Share of an item's words that must occur in order in the document.
 IN_ORDER = 0.7
 #: The answer of an item is this share of its words, at its end.
@@ -154,7 +156,7 @@ def fit_space(encoded: DataFrame) -> Space:
     a ``COLUMNS`` by ``RANK`` matrix.
     """
     counted = _added(encoded.mapInArrow(_document_frequencies, PARTS), COLUMNS + 1)
-    idf = (np.log((counted[-1] + 1) / (counted[:-1] + 1)) + 0.05).astype(np.float32)
+    idf = np.maximum(np.log((counted[-1] + 1) / (counted[:-1] + 1) * COMMON), 0).astype(np.float32) + np.float32(1e-3)
     spread = _added(encoded.mapInArrow(_range_finder(idf), PARTS), COLUMNS * RANK).reshape(COLUMNS, RANK)
     basis, _ = np.linalg.qr(spread)
     return Space((basis * idf[:, None]).astype(np.float32))
@@ -193,7 +195,7 @@ def overlap(item: np.ndarray, passage: np.ndarray) -> float:
 def _searcher(space: Space, items: list[tuple[int, np.ndarray]]):
     """Search every passage for a block of items, given by id and word hashes."""
     spans = np.array([next((s for s in SPANS if s * STEP >= len(item)), SPANS[-1]) for _, item in items])
-    vectors = _place(space, [item for _, item in items])
+    vectors, known = _place(space, [item for _, item in items]), [frozenset(item.tolist()) for _, item in items]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words, starts in _decoded(batches):
@@ -212,7 +214,10 @@ def _searcher(space: Space, items: list[tuple[int, np.ndarray]]):
                     wanted = items[i][1]
                     begin, end = head - len(wanted), head + span * STEP + len(wanted)
                     passage = words[max(starts[owner], begin) : min(starts[owner + 1], end)]
-                    if np.isin(wanted, passage).mean() >= IN_ORDER and (share := overlap(wanted, passage)) >= IN_ORDER:
+                    # An item whose distinct words are mostly missing can't be there in order.
+                    if len(known[i].intersection(passage.tolist())) < len(known[i]) * IN_ORDER / 2:
+                        continue
+                    if (share := overlap(wanted, passage)) >= IN_ORDER:
                         found.append((batch.column("doc_id")[owner].as_py(), items[i][0], share))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f[k] for f in found], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
