@@ -43,6 +43,8 @@ IN_ORDER = 0.7
 ANSWER = 0.2
 #: Benchmark items compared at once.
 ITEMS = 2000
+#: Words whose places in the latent space are held at once, unless one text alone is longer.
+WORDS = 200_000
 PARTS = "part bigint, values array<float>"
 
 
@@ -69,7 +71,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Batches with the word hashes of all their texts and each text's start among them."""
-    for batch in portions(batches, "words"):
+    for batch in portions(batches, "words", WORDS * 4):
         column = batch.column("words")
         offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
         found = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].view(np.uint32)

@@ -43,14 +43,16 @@ def split_words(texts: pa.Array) -> Words:
     return Words(codes, starts, coded.dictionary)
 
 
-def portions(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in slices with at most ``PORTION`` bytes of text, or one row."""
+def portions(
+    batches: Iterator[pa.RecordBatch], column: str = "text", most: int = PORTION
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices with at most ``most`` bytes in ``column``, or one row."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
         begin = 0
         while begin < batch.num_rows:
             passed = ends[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(ends, passed + PORTION, side="right")))
+            end = max(begin + 1, int(np.searchsorted(ends, passed + most, side="right")))
             yield batch.slice(begin, end - begin)
             begin = end
 
