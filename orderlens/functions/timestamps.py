@@ -16,7 +16,7 @@ from orderlens.functions.columns import as_column
 
 # The only accepted timestamp text: four-digit year, two-digit month, day,
 # hour, minute and second, separated by '-', ' ' and ':'.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 SECONDS_PER_DAY = 86_400
 
@@ -53,8 +53,8 @@ def calendar_days(start: Column | str, end: Column | str) -> Column:
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to ``end`` (negative if end is earlier)."""
-    return F.timestamp_diff("SECOND", as_column(start), as_column(end))
+    """Whole seconds from ``start`` to ``end`` (negative if end is earlier), in any session time zone."""
+    return (as_column(end) - as_column(start)).cast("interval second").cast("bigint")
 
 
 def floor_days(start: Column | str, end: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Approximate and bounded-memory summaries.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Spark's
+Distinct counts use HyperLogLog sketches and quantiles use Spark's
 Greenwald-Khanna summaries, both merged map-side, so no group is ever
 gathered in one place whatever its size.
 """
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import month_key
 
-# Relative standard deviation of the distinct-count sketches: 0.5%, so a
-# 2% error is four standard deviations away.
-DISTINCT_RSD = 0.005
+# Size of the distinct-count sketches as a power of two: their relative
+# standard deviation is 0.4%, so a 2% error is almost five of them away.
+SKETCH_BITS = 16
 
 
 def approx_buyers_by_month(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
@@ -24,14 +24,14 @@ def approx_buyers_by_month(orders: DataFrame, customers: DataFrame, items: DataF
         .join(items.select("order_id", "product_id"), "order_id")
         .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
     )
-    exact = lines.select("order_month", "order_id").distinct().groupBy("order_month").agg(
-        F.count(F.lit(1)).alias("orders")
-    )
-    sketches = lines.groupBy("order_month").agg(
-        F.approx_count_distinct("customer_unique_id", DISTINCT_RSD).cast("double").alias("buyers_estimate"),
-        F.approx_count_distinct("product_id", DISTINCT_RSD).cast("double").alias("products_estimate"),
+    def distinct(column: str) -> F.Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS)).cast("double")
+
+    return lines.groupBy("order_month").agg(
+        F.count_distinct("order_id").alias("orders"),
+        distinct("customer_unique_id").alias("buyers_estimate"),
+        distinct("product_id").alias("products_estimate"),
     )
-    return exact.join(sketches, "order_month", "full")
 
 
 def heavy_products(items: DataFrame, share: float = 0.005) -> DataFrame:

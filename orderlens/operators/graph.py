@@ -1,14 +1,9 @@
 """The bought-together product graph.
 
 Two products are linked when some order has lines of both; the weight of a
-link is the number of orders that have both.  Components are
-found by label propagation over the order–product incidence, never by
-listing product pairs: each round, every order takes the smallest label of
-its products and every product the smallest label of its orders, until no
-label changes.  Each round is two joins and two aggregations over the
-distinct (order, product) rows; the labels are written to the shared
-checkpoint folder every round so the lineage stays short and a lost
-executor recomputes one round, not all of them.
+link is the number of orders that have both.  Components are found
+without listing product pairs: every product is linked to the smallest one of
+each of its orders, and these links are contracted.
 
 Rank (a damped random walk over shared orders) is computed from the same
 incidence: the walk's step into product p sums, over the orders o holding
@@ -25,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.components import connected_components
 from orderlens.session import ensure_checkpoint_dir, reloaded
 
 # Products of one order above which neighbour lists are not spelled out
@@ -48,37 +44,23 @@ def incidence(items: DataFrame) -> DataFrame:
     return items.select("order_id", "product_id").distinct()
 
 
-def product_components(items: DataFrame, max_rounds: int = 100) -> DataFrame:
+def product_components(items: DataFrame) -> DataFrame:
     """Per product: the smallest product id of its component, its size and its orders."""
-    spark = items.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = incidence(items).checkpoint()
-    labels = edges.select("product_id").distinct().withColumn("label", F.col("product_id"))
-    for _ in range(max_rounds):
-        order_labels = edges.join(labels, "product_id").groupBy("order_id").agg(F.min("label").alias("label"))
-        proposed = edges.join(order_labels, "order_id").groupBy("product_id").agg(F.min("label").alias("new"))
-        updated = labels.join(proposed, "product_id", "left").select(
-            "product_id", F.least("label", F.coalesce("new", "label")).alias("label"), (F.col("new") < F.col("label")).alias("_moved")
-        )
-        updated = reloaded(updated, "component-labels")
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    orders = (
-        edges.join(labels, "product_id")
-        .select("label", "order_id")
-        .distinct()
-        .groupBy("label")
-        .agg(F.count(F.lit(1)).alias("component_orders"))
+    edges = reloaded(incidence(items), "incidence")
+    smallest = edges.groupBy("order_id").agg(F.min("product_id").alias("low"))
+    links = edges.join(smallest, "order_id").where("product_id <> low").select("product_id", "low").distinct()
+    found = connected_components(links)
+    products = edges.select("product_id").distinct()
+    labels = products.join(found, products["product_id"] == found["node"], "left").select(
+        "product_id", F.coalesce("component", "product_id").alias("component_id")
     )
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    placed = smallest.join(labels, smallest["low"] == labels["product_id"])
+    orders = placed.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_orders"))
     return (
-        labels.join(sizes, "label")
-        .join(orders, "label")
-        .select("product_id", F.col("label").alias("component_id"), "component_size", "component_orders")
+        labels.join(sizes, "component_id")
+        .join(orders, "component_id")
+        .select("product_id", "component_id", "component_size", "component_orders")
     )
 
 
