@@ -3,9 +3,9 @@
 Entities are found by patterns and replaced by surrogates drawn with a secret
 key: the same entity gets the same surrogate everywhere, so references between
 texts survive, and without the key nobody can tell which entity it was.  A
-surrogate keeps its entity's type and format: digits stay digits, letters keep
-their case and all punctuation stays in place.  Mail addresses move to a
-reserved domain.  Names after a title keep their gender, script and case.
+surrogate keeps its entity's type and format: digits stay digits and all
+punctuation stays in place.  Mail addresses move to a reserved domain and come
+out in lower case.  Names after a title keep their gender and script.
 
 Two entities may draw the same surrogate, or one that really occurs.  All
 distinct entities of the corpus are compared, and those in conflict draw again
@@ -155,7 +155,15 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     replaced = F.array_join(
         F.transform(
             "pieces",
-            lambda piece, i: F.concat(piece["gap"], F.coalesce(F.col("drawn")[i], piece["entity"], F.lit(""))),
+            lambda piece, i: F.concat(
+                piece["gap"],
+                F.coalesce(
+                    F.when(piece["kind"] == "account", F.upper(F.col("drawn")[i])),
+                    F.col("drawn")[i],
+                    piece["entity"],
+                    F.lit(""),
+                ),
+            ),
         ),
         "",
     )
