@@ -5,10 +5,11 @@ markup and damaged encodings break into many short ones, need raw bytes, or
 repeat a few tokens over and over.  Each text is measured by its characters per
 token and the entropy of its tokens under a byte-level vocabulary, and by the
 share of tokens that a second vocabulary can only spell as bytes.  Texts outside
-the band of their script are rejected.
+the band of their language, or of their script if the language is unknown or
+rare, are rejected.
 
-A band reaches from the script's median by a set number of median deviations, taken
-over all texts, so it follows the corpus and not single texts.
+A band reaches from the median by a set number of median deviations, taken over
+all texts, so it follows the corpus and not single texts.
 """
 
 from __future__ import annotations
@@ -38,12 +39,16 @@ SCRIPTS = {
 WINDOW = 5
 MIN_WORDS = 10
 MOST_REPEATED_PERCENT = 20
-#: Median absolute deviations a text may lie from its script's median.
+#: Languages with at least this share of the texts have bands of their own.
+LANGUAGE_SHARE = 0.01
+#: Median absolute deviations a text may lie from its language's or script's median.
 DEVIATIONS = 8.0
 #: Smallest half-width of each band, so that a uniform corpus doesn't reject slight differences.
 LEAST_HALF_WIDTH = {"chars_per_token": 0.35, "byte_share": 0.05, "token_entropy": 0.15}
 #: The upper half of a band is this many times as wide: a few long words lengthen the tokens of short texts.
 UPPER = 3
+#: Below this many words, bands widen with the square root, as averages over fewer words scatter more.
+SHORT = 40
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -110,7 +115,7 @@ def token_entropy(rows: np.ndarray, tokens: np.ndarray, texts: int) -> np.ndarra
 
 
 MEASURED = (
-    "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
+    "doc_id bigint, lang string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "script string, chars_per_token double, byte_share double, token_entropy double"
 )
 
@@ -142,6 +147,7 @@ def _measure(folder: str):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("lang"),
                     pa.array(np.diff(words.starts)),
                     pa.array(n_chars.astype(np.int64)),
                     pc.count_substring_regex(texts, r"[#*$%&|<>]").fill_null(0).cast(pa.int64()),
@@ -158,42 +164,55 @@ def _measure(folder: str):
     return measure
 
 
-def fertility_quality(documents: DataFrame, vocabulary_folder: str) -> DataFrame:
-    """Measures and verdict of every row of ``documents`` (``doc_id, text``).
+def fertility_quality(documents: DataFrame, vocabulary_folder: str, language: str | None = None) -> DataFrame:
+    """Measures and verdict of every row of ``documents`` (``doc_id, text`` and the column named ``language``).
 
     ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` describe
     the text; ``base_failed`` marks fewer than ten words or more than a fifth
     of them in repeated runs.  ``kept`` is false for these and for texts whose
-    ``chars_per_token``, ``byte_share`` or ``token_entropy`` lies outside the
-    band of their ``script``; ``outside`` names the first such measure.  Bands
-    are taken over the texts that pass the base rules.  Null texts count as
-    empty.  Repeated rows are judged alike.  Other columns are ignored.
+    ``chars_per_token``, ``byte_share`` or ``token_entropy`` lies outside their
+    ``band``; ``outside`` names the first such measure.  ``band`` is the
+    language, if ``LANGUAGE_SHARE`` of the texts have it, else the script.
+    Bands are taken over the texts that pass the base rules.  Null texts count
+    as empty.  Repeated rows are judged alike.  Other columns are ignored.
     """
-    measured = reloaded(documents.select("doc_id", "text").mapInArrow(_measure(vocabulary_folder), MEASURED), "fertility")
+    spoken = (F.col(language) if language else F.lit(None)).cast("string").alias("lang")
+    texts = documents.select("doc_id", "text", spoken)
+    measured = reloaded(texts.mapInArrow(_measure(vocabulary_folder), MEASURED), "fertility")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     judged = measured.withColumn("base_failed", failed)
     sound = judged.where(~F.col("base_failed"))
+    least = sound.count() * LANGUAGE_SHARE
+    common = sound.where("lang IS NOT NULL").groupBy("lang").count().where(F.col("count") >= least)
+    # At most 1 / LANGUAGE_SHARE languages.
+    own = F.col("lang").isin([r.lang for r in common.collect()])
+    judged = judged.withColumn("band", F.when(own, F.concat(F.lit("language "), "lang")).otherwise(F.col("script")))
     names = list(LEAST_HALF_WIDTH)
-    # One row per script, at most one more than SCRIPTS has.
-    middles = sound.groupBy("script").agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"{c}_mid") for c in names])
-    near = sound.join(F.broadcast(middles), "script")
-    widths = near.groupBy("script").agg(
+    # A text counts for the band of its script even if its language has one.
+    members = judged.where(~F.col("base_failed")).select(
+        *names, F.explode(F.array_distinct(F.array("script", "band"))).alias("band")
+    )
+    # One row per common language and script.
+    middles = members.groupBy("band").agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"{c}_mid") for c in names])
+    near = members.join(F.broadcast(middles), "band")
+    widths = near.groupBy("band").agg(
         *[F.first(f"{c}_mid").alias(f"{c}_mid") for c in names],
         *[F.percentile_approx(F.abs(F.col(c) - F.col(f"{c}_mid")), 0.5, 1000).alias(f"{c}_off") for c in names],
     )
-    named = []
+    named, scatter = [], F.sqrt(F.greatest(F.lit(1.0), SHORT / F.greatest("n_words", F.lit(1))))
     for c, least in LEAST_HALF_WIDTH.items():
-        off, width = F.col(c) - F.col(f"{c}_mid"), F.greatest(F.col(f"{c}_off") * DEVIATIONS, F.lit(least))
+        off, width = F.col(c) - F.col(f"{c}_mid"), F.greatest(F.col(f"{c}_off") * DEVIATIONS, F.lit(least)) * scatter
         named.append(F.when((off < -width) | (off > UPPER * width), F.lit(c)))
     outside = F.coalesce(*named)
-    ruled = judged.join(F.broadcast(widths), "script", "left").withColumn("outside", outside)
+    ruled = judged.join(F.broadcast(widths), "band", "left").withColumn("outside", outside)
     return ruled.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.col("outside").isNull()).alias("kept"),
-        "script", "chars_per_token", "byte_share", "token_entropy", "outside",
+        "script", "band", "chars_per_token", "byte_share", "token_entropy", "outside",
     )
 
 
 def document_quality(spark, sf_dir: str) -> DataFrame:
     """Tokenizer-based quality verdict of every document."""
-    return fertility_quality(spark.read.parquet(f"{sf_dir}/documents.parquet"), os.environ["TOKENIZER_DIR"])
+    documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return fertility_quality(documents, os.environ["TOKENIZER_DIR"], "lang")

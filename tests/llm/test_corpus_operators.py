@@ -116,8 +116,9 @@ def test_token_files_hold_the_vocabularys_ids(spark, documents, rows, empty, tmp
 
 
 def test_quality_counts_and_bands(spark, documents, rows, empty):
-    noise = [(9000 + i, " ".join(f"x#{i}$q&%*" for _ in range(1)) + " " + " ".join(f"%{j}#z$" for j in range(40)), *[None] * 4) for i in range(3)]
-    found = {r.doc_id: r for r in fertility.fertility_quality(documents.union(spark.createDataFrame(noise, SCHEMA)), os.environ["TOKENIZER_DIR"]).collect()}
+    noise = [(9000 + i, f"x#{i}$q&%* " + " ".join(f"%{j}#z$" for j in range(40)), "en", *[None] * 3) for i in range(3)]
+    held = documents.union(spark.createDataFrame(noise, SCHEMA))
+    found = {r.doc_id: r for r in fertility.fertility_quality(held, os.environ["TOKENIZER_DIR"], "lang").collect()}
     for doc_id, text, lang, *_ in rows:
         words, covered = WORD.findall(text or ""), set()
         windows = Counter(zip(*(words[i:] for i in range(5))))
