@@ -29,7 +29,7 @@ BASE_KINDS = {
 #: Candidates that count only if their ownership makes them look live.
 OWNED_KINDS = {
     "bearer": (r"(?:gh[pousr]_|xox[abprs]-|sk_live_|eyJ)[A-Za-z0-9_.-]{16,}", 0, 16),
-    "mixed": (r"(?=[A-Za-z]*[0-9])(?=[0-9a-z]*[A-Z])(?=[0-9A-Z]*[a-z])[A-Za-z0-9]{32,}", 0, 32),
+    "mixed": (r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])(?=[0-9a-z]*[A-Z])(?=[0-9A-Z]*[a-z])[A-Za-z0-9]{32,}", 0, 32),
 }
 KINDS = {**BASE_KINDS, **OWNED_KINDS}
 _SPANS = "array<struct<start:int,end:int,rank:int,kind:string,value:string>>"

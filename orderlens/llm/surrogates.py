@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from orderlens.session import reloaded
 
-#: Patterns by entity type; where several match at one place, the first wins.
+#: Patterns by entity type; where several match at one place, the first wins.  Runs are entered only at
+#: their start and never given back, so that long texts without spaces and long lists of numbers take linear time.
 ENTITIES = {
-    "email": r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+){0,30}\.[A-Za-z]{2,}",
     "address": r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])",
     "account": r"(?<![\w])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\w])",
-    "number": r"(?<![\w.])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,5}\)[ .-]?)?[0-9]{2,}(?:[ .-][0-9]{2,})*(?![\w])",
+    "number": r"(?<![\w.])(?:\+[0-9]{1,3}[ .-]?(?:[0-9][ .-])?)?(?:\([0-9]{2,5}\)[ .-]?)?[0-9]{2,}+(?!\w)(?:[ .-][0-9]{2,}+(?!\w))*+",
     "name": r"(?<=\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Madame|Monsieur|Señor|Señora|г-н|г-жа)\.? )\p{Lu}[\p{L}-]+",
 }
 #: A number is an entity from this many digits on; shorter ones are amounts and years.
@@ -62,9 +63,8 @@ def _reshaped(entity: Column, digest: Column) -> Column:
     """The entity with every ASCII letter and digit drawn anew, case and other characters kept."""
     letters = F.split(entity, "")
 
-    def draw(letter: Column, i: Column) -> Column:
-        # One hexadecimal digit pair per character; long entities start over with other pairs.
-        number = F.conv(F.substring(F.sha2(F.concat(digest, i.cast("string")), 256), 1, 6), 16, 10).cast("int")
+    def draw(letter: Column, i: Column, seed: Column) -> Column:
+        number = F.conv(F.substring(F.sha2(F.concat(seed, i.cast("string")), 256), 1, 6), 16, 10).cast("int")
         return (
             F.when(letter.rlike("[0-9]"), (number % 10).cast("string"))
             .when(letter.rlike("[a-z]"), F.char(number % 26 + 97))
@@ -72,7 +72,10 @@ def _reshaped(entity: Column, digest: Column) -> Column:
             .otherwise(letter)
         )
 
-    return F.array_join(F.transform(letters, draw), "")
+    # As an array element the digest is computed once, not again for every letter.
+    seeds = F.array(digest)
+    drawn = F.transform(seeds, lambda seed: F.array_join(F.transform(letters, lambda x, i: draw(x, i, seed)), ""))
+    return F.element_at(drawn, 1)
 
 
 def surrogate(entity: Column, kind: Column, gender: Column, key: str, attempt: Column) -> Column:

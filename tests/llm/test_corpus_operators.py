@@ -178,6 +178,17 @@ def test_secrets_by_ownership(spark, empty):
     assert secrets.find_secrets(empty, "source", "lang").collect() == []
 
 
+def test_patterns_take_long_texts(spark):
+    # Invented texts without spaces or full of numbers.
+    texts = ["a" * 300_000, "12 " * 60_000, "a.b-" * 60_000, "Ab" * 100_000 + "@", "x@" + "y." * 60_000, "A1b" * 60_000]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(table, "k").collect()}
+    assert all(len(found[i].text) == len(text) for i, text in enumerate(texts))
+    assert [found[i].text for i in (0, 2, 3, 5)] == [texts[i] for i in (0, 2, 3, 5)]
+    spans = {r.doc_id: len(r.findings) for r in secrets.find_secrets(table, "doc_id", "doc_id").collect()}
+    assert spans == {0: 1, 1: 0, 2: 0, 3: 0, 4: 0, 5: 1}
+
+
 def test_surrogates_are_consistent_and_distinct(spark, empty):
     # Invented persons and numbers.
     rows = [(1, "Write to Jo.Doe@mail.com or jo.doe@mail.com, call +49 170 1234567."), (2, "JO.DOE@MAIL.COM, 10.20.30.40 and 4111-1111-1111-1111"), (3, None), (4, "in 2019 we had 12 cats"), (5, "")]
