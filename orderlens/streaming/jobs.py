@@ -12,7 +12,7 @@ batch, which is idempotent when a batch is replayed.
 
 Rows may arrive late by any amount, so no watermark drops them; the
 deduplication state therefore grows with the number of distinct keys and
-should use a disk-backed state store (RocksDB) at scale.
+is kept on disk by the RocksDB state store.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from orderlens.functions import calendar_days, mean, parse_timestamp
 
 # The state store that keeps deduplication keys on local disk, not in memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -39,7 +40,14 @@ def file_stream(spark: SparkSession, source: str, schema: StructType, fmt: str =
 
 
 def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Take in all files there are.  A new stream keeps its state on disk; an old one keeps the store it began with."""
+    conf = SparkSession.active().conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB_PROVIDER)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(STATE_STORE, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
