@@ -49,7 +49,10 @@ PARTS = "part bigint, values array<float>"
 
 
 class Space(NamedTuple):
-    """``projection[column]`` is a word's place in the latent space, its inverse document frequency included."""
+    """``projection[column]`` is a word's place in the latent space, its inverse document frequency included.
+
+    A last row of zeros stands for no word.
+    """
 
     projection: np.ndarray
 
@@ -91,6 +94,20 @@ def _steps(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[owners] + inside * STEP, owners
 
 
+def _step_sums(table: np.ndarray, columns: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """The rows of ``table`` summed over the words of each step; its last row stands for no word."""
+    sizes = np.diff(heads, append=len(columns))
+    total = np.zeros((len(heads), table.shape[1]), table.dtype)
+    for offset in range(STEP):
+        places = np.minimum(heads + offset, len(columns) - 1)
+        total += table[np.where(offset < sizes, columns[places], len(table) - 1)]
+    return total
+
+
+def _with_no_word(table: np.ndarray) -> np.ndarray:
+    return np.vstack([table, np.zeros_like(table[:1])])
+
+
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts hold a word of each column, summed over this task; the last number counts the texts."""
     seen = np.zeros(COLUMNS + 1)
@@ -133,19 +150,19 @@ def _range_finder(idf: np.ndarray):
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = np.random.default_rng(7).standard_normal((COLUMNS, RANK)).astype(np.float32)
-        weighted = start * idf[:, None]
-        total = np.zeros((COLUMNS, RANK), np.float32)
+        weighted = _with_no_word(start * idf[:, None])
+        total = np.zeros((RANK, COLUMNS), np.float32)
         for _, found, starts in _decoded(batches):
             if not len(found):
                 continue
             columns = _columns(found)
             heads, _ = _steps(starts)
             norms = np.add.reduceat(idf[columns] ** 2, heads)
-            passages = np.add.reduceat(weighted[columns], heads, axis=0) / np.maximum(norms, 1e-9)[:, None]
-            passage_of = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(columns))))
-            for k in range(RANK):
-                total[:, k] += np.bincount(columns, passages[:, k][passage_of], COLUMNS)
-        total *= idf[:, None]
+            passages = _step_sums(weighted, columns, heads) / np.maximum(norms, 1e-9)[:, None]
+            sizes = np.diff(heads, append=len(columns))
+            for k, along in enumerate(passages.T.astype(np.float64, order="C")):
+                total[k] += np.bincount(columns, np.repeat(along, sizes), COLUMNS)
+        total *= idf
         yield _as_parts(total.ravel(), 4096 * RANK // 16)
 
     return multiply
@@ -159,9 +176,9 @@ def fit_space(encoded: DataFrame) -> Space:
     """
     counted = _added(encoded.mapInArrow(_document_frequencies, PARTS), COLUMNS + 1)
     idf = np.maximum(np.log((counted[-1] + 1) / (counted[:-1] + 1) * COMMON), 0).astype(np.float32) + np.float32(1e-3)
-    spread = _added(encoded.mapInArrow(_range_finder(idf), PARTS), COLUMNS * RANK).reshape(COLUMNS, RANK)
-    basis, _ = np.linalg.qr(spread)
-    return Space((basis * idf[:, None]).astype(np.float32))
+    spread = _added(encoded.mapInArrow(_range_finder(idf), PARTS), COLUMNS * RANK).reshape(RANK, COLUMNS)
+    basis, _ = np.linalg.qr(spread.T)
+    return Space(_with_no_word((basis * idf[:, None]).astype(np.float32)))
 
 
 def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
@@ -203,7 +220,7 @@ def _searcher(space: Space, items: list[tuple[int, np.ndarray]]):
         for batch, words, starts in _decoded(batches):
             found: list[tuple] = []
             heads, owners = _steps(starts)
-            sums = np.add.reduceat(space.projection[_columns(words)], heads, axis=0) if len(words) else np.zeros((0, RANK))
+            sums = _step_sums(space.projection, _columns(words), heads)
             for span in SPANS:
                 # Twice as long: add the passage that follows in the same text.
                 half = span // 2
