@@ -18,6 +18,7 @@ from pyspark.sql.types import StringType
 from orderlens.functions import calendar_days, money, pct
 from orderlens.operators.kpis import line_gross
 from orderlens.operators.ranking import bucket_bounds, value_positions
+from orderlens.session import reloaded
 
 
 def _month_index(ts) -> F.Column:
@@ -87,6 +88,8 @@ def rfm_scores(orders: DataFrame, customers: DataFrame, items: DataFrame) -> Dat
             money(F.coalesce("g", F.lit(0))).alias("monetary"),
         )
     )
+    # Ranked from the stored table: it is read for the bounds and for each of the three scores.
+    per_person = reloaded(per_person, "buyers")
     bounds = bucket_bounds(per_person, ["recency_days", "frequency", "monetary"])
     rec = value_positions(per_person, "recency_days", bounds["recency_days"]).select(
         "recency_days", (F.col("total") - F.col("below") - F.col("equal")).alias("c_r"), F.col("total").alias("n")

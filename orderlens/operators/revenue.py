@@ -107,6 +107,21 @@ def top_products(
     )
 
 
+def gaps_filled(df: DataFrame, day: str, value: str, step: str) -> DataFrame:
+    """``day, value`` with a row for every ``step`` between the first and last ``day``; missing ones are zero.
+
+    ``df`` has one row per ``day``, each a whole number of steps apart.  Each row
+    fills the gap up to the next one, so ``df`` is computed once.
+    """
+    interval = F.expr(f"INTERVAL {step}")
+    following = F.lead(day).over(Window.orderBy(day))
+    reaching = df.select(day, value, F.coalesce((following - interval).cast("date"), F.col(day)).alias("_until"))
+    zero = F.lit(0).cast(df.schema[value].dataType)
+    return reaching.select(value, F.posexplode(F.sequence(day, "_until", interval)).alias("_gap", day)).select(
+        day, F.when(F.col("_gap") == 0, F.coalesce(value, zero)).otherwise(zero).alias(value)
+    )
+
+
 def _month_start(month: str):
     return F.to_date(F.concat(F.col(month), F.lit("-01")))
 
@@ -116,20 +131,14 @@ def rolling_revenue_3m(
 ) -> DataFrame:
     """Monthly revenue with a trailing three-calendar-month mean.
 
-    Months without sales inside the range are filled with 0.00 from a
-    calendar that Spark derives from the first and last month with sales.
+    Months without sales inside the range are filled with 0.00.
     """
     revenue = (
         monthly_sales(orders, items, statuses)
         .where(F.col("sales_month").isNotNull())
         .select(_month_start("sales_month").alias("m"), "price_sum")
     )
-    calendar = revenue.agg(F.min("m").alias("lo"), F.max("m").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("m")
-    )
-    filled = calendar.join(revenue, "m", "left").withColumn(
-        "price_sum", F.coalesce("price_sum", F.lit(0).cast("decimal(28,2)"))
-    )
+    filled = gaps_filled(revenue, "m", "price_sum", "1 MONTH")
     trailing = Window.orderBy("m").rowsBetween(-2, 0)
     return filled.select(
         F.date_format("m", "yyyy-MM").alias("sales_month"),
@@ -274,10 +283,7 @@ def daily_orders_filled(orders: DataFrame) -> DataFrame:
         .groupBy(F.col("order_purchase_timestamp").cast("date").alias("order_date"))
         .agg(F.count(F.lit(1)).alias("orders"))
     )
-    calendar = daily.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("order_date")
-    )
-    filled = calendar.join(daily, "order_date", "left").withColumn("orders", F.coalesce("orders", F.lit(0)))
+    filled = gaps_filled(daily, "order_date", "orders", "1 DAY")
     week = Window.orderBy("order_date").rowsBetween(-6, 0)
     return filled.select(
         "order_date",

@@ -1,10 +1,11 @@
 """Publishing tables in the session catalog without exposing partial writes.
 
-A table's rows are written to a new, uniquely named version folder that no
-reader knows about; only when the write has finished is the catalog entry
-pointed at it.  A job stopped part-way therefore leaves every table either
-as it was or fully replaced, and a rerun needs no cleanup.  Superseded
-version folders stay in place for a retention job to remove.
+A table's rows are written as a new, uniquely named version that no reader
+knows about; readers use a view under the table's own name.  Only when the
+write has finished is the view altered to show the new version, which is one
+change in the catalog.  A job stopped part-way therefore leaves every table
+either as it was or fully replaced, and a rerun needs no cleanup.  Superseded
+versions stay in place for a retention job to remove.
 """
 
 from __future__ import annotations
@@ -22,13 +23,10 @@ def table_exists(spark: SparkSession, name: str, database: str | None = None) ->
     return spark.catalog.tableExists(name, database) if database else spark.catalog.tableExists(name)
 
 
-def point_table(spark: SparkSession, name: str, location: str, database: str | None = None, fmt: str = "parquet") -> None:
-    """Make catalog table ``name`` read the data at ``location`` (schema taken from the data)."""
-    target = qualified(name, database)
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"CREATE TABLE {target} USING {fmt} LOCATION '{location}'")
+def show_version(spark: SparkSession, name: str, version: str, database: str | None = None) -> None:
+    """Make view ``name`` read table ``version``, in one change if the view exists."""
+    change = "ALTER" if table_exists(spark, name, database) else "CREATE"
+    spark.sql(f"{change} VIEW {qualified(name, database)} AS SELECT * FROM {qualified(version, database)}")
 
 
 def publish(
@@ -39,7 +37,7 @@ def publish(
     bucket_by: str | None = None,
     buckets: int | None = None,
 ) -> str:
-    """Write ``df`` as a new version of table ``name`` under ``root`` and switch the table to it.
+    """Write ``df`` as a new version of table ``name`` under ``root`` and show it to readers.
 
     With ``bucket_by``, the version is written bucketed and sorted on that
     column into ``buckets`` files per writer, so joins between tables
@@ -48,20 +46,11 @@ def publish(
     spark = df.sparkSession
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    location = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex}"
-    if bucket_by is None:
-        df.write.mode("errorifexists").parquet(location)
-        point_table(spark, name, location, database)
-        return location
-    staging = f"orderlens_staging_{uuid.uuid4().hex[:16]}"
-    (
-        df.write.mode("errorifexists")
-        .option("path", location)
-        .bucketBy(buckets or 8, bucket_by)
-        .sortBy(bucket_by)
-        .saveAsTable(qualified(staging, database))
-    )
-    # The staging entry only names the finished folder; renaming it publishes it.
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(name, database)}")
-    spark.sql(f"ALTER TABLE {qualified(staging, database)} RENAME TO {qualified(name, database)}")
+    number = uuid.uuid4().hex
+    version, location = f"{name}_v_{number}", f"{root.rstrip('/')}/{name}/v-{number}"
+    writer = df.write.mode("errorifexists").format("parquet").option("path", location)
+    if bucket_by is not None:
+        writer = writer.bucketBy(buckets or 8, bucket_by).sortBy(bucket_by)
+    writer.saveAsTable(qualified(version, database))
+    show_version(spark, name, version, database)
     return location
