@@ -4,9 +4,12 @@ Documents are cut into overlapping passages and described by the TF-IDF
 weights of their words.  A distributed randomised SVD finds the directions in
 which passages differ most; projected on them, a passage and a paraphrase of it
 lie close together.  Each benchmark item is compared by cosine with every
-passage.  A passage near an item is confirmed on the words themselves: the
-longest common subsequence must cover most of the item, and the item's answer,
-taken as its last words, must occur in the passage, mostly in order.
+passage.  Copies need no such likeness: wherever a text has a few of an item's
+words in a row, the words around them are a candidate too, so no verbatim copy
+is missed, however short or ordinary its words.  A candidate is confirmed on the
+words themselves: the longest common subsequence must cover most of the item,
+and the item's answer, taken as its last words, must occur in the passage,
+mostly in order.
 
 The benchmark is the query set.  It is worked through in blocks of bounded size,
 so it may be of any length.
@@ -14,6 +17,7 @@ so it may be of any length.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import hashes, mix, portions, row_of, split_words
+from orderlens.llm.words import MIX, hashes, mix, portions, row_of, runs, split_words
 from orderlens.session import reloaded
 
 #: Words hash into this many columns of the passage matrix.
@@ -37,6 +41,10 @@ SPANS = (2, 4, 8)
 NEAR = 0.55
 #: Words found in a larger share of the texts say nothing about a passage.
 COMMON = 0.1
+#: This many words of an item in a row make a candidate; a shorter item counts as a whole.
+RUN = 3
+#: Runs that more items of a block share are phrases, and used only for items without a rarer run.
+SHARED = 10
 #: Share of an item's words that must occur in order in the document.
 IN_ORDER = 0.7
 #: The answer of an item is this share of its words, at its end.
@@ -211,14 +219,78 @@ def overlap(item: np.ndarray, passage: np.ndarray) -> float:
     return share if common_subsequence(answer, passage) * 2 >= len(answer) else 0.0
 
 
+def _word_runs(found: np.ndarray, longest: int = RUN) -> Iterator[np.ndarray]:
+    """Hashes of the runs of 1, 2, ... ``longest`` words that begin at each word, as far as ``found`` reaches."""
+    rolled = np.zeros(len(found), np.uint64)
+    for i in range(min(longest, len(found))):
+        rolled = mix(rolled[: len(found) - i] * MIX + found[i:].astype(np.uint64) + np.uint64(1))
+        yield rolled
+
+
+class Runs(NamedTuple):
+    """Runs of one length: sorted ``keys``, each with an ``item`` and the run's ``place`` in it."""
+
+    keys: np.ndarray
+    item: np.ndarray
+    place: np.ndarray
+
+
+def _item_runs(items: list[np.ndarray]) -> dict[int, Runs]:
+    """By length, the runs by which each item is recognised; every item has at least one."""
+    runs_of = [list(_word_runs(item))[-1].tolist() for item in items]
+    holders = Counter(run for found in runs_of for run in set(found))
+    rows: dict[int, list[tuple[int, int, int]]] = {}
+    for i, found in enumerate(runs_of):
+        most = max(SHARED, min(holders[run] for run in found))
+        rows.setdefault(min(RUN, len(items[i])), []).extend((run, i, k) for k, run in enumerate(found) if holders[run] <= most)
+    return {
+        length: Runs(np.array([r[0] for r in held], np.uint64), *np.array([r[1:] for r in held], np.int64).T)
+        for length, held in ((length, sorted(held)) for length, held in rows.items())
+    }
+
+
+def _copies(words: np.ndarray, starts: np.ndarray, known: dict[int, Runs]) -> np.ndarray:
+    """Distinct ``text, item, begin``: where an item would begin whose run a text has."""
+    found, ends = [np.empty((0, 3), np.int64)], np.repeat(starts[1:], np.diff(starts))
+    for length, hashed in enumerate(_word_runs(words), 1):
+        if length not in known:
+            continue
+        keys, item, place = known[length]
+        # Most words begin no run of an item; a small table of the keys' last bits tells so at once.
+        marked = np.zeros(1 << 20, bool)
+        marked[keys & np.uint64(len(marked) - 1)] = True
+        at = np.flatnonzero(marked[hashed & np.uint64(len(marked) - 1)])
+        at = at[at + length <= ends[at]]
+        first, last = (np.searchsorted(keys, hashed[at], side) for side in ("left", "right"))
+        held = runs(first, last - first)
+        begin = np.repeat(at, last - first)
+        owner = np.searchsorted(starts, begin, "right") - 1
+        found.append(np.stack([owner, item[held], begin - place[held]], axis=1))
+    return np.unique(np.concatenate(found), axis=0)
+
+
 def _searcher(space: Space, items: list[tuple[int, np.ndarray]]):
     """Search every passage for a block of items, given by id and word hashes."""
     spans = np.array([next((s for s in SPANS if s * STEP >= len(item)), SPANS[-1]) for _, item in items])
     vectors, known = _place(space, [item for _, item in items]), [frozenset(item.tolist()) for _, item in items]
+    item_runs = _item_runs([item for _, item in items])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words, starts in _decoded(batches):
             found: list[tuple] = []
+
+            def confirm(owner: int, i: int, begin: int, end: int) -> None:
+                """Report item ``i`` if the words from ``begin`` to ``end``, with its length on either side, hold it."""
+                wanted = items[i][1]
+                passage = words[max(starts[owner], begin - len(wanted)) : min(starts[owner + 1], end + len(wanted))]
+                # An item whose distinct words are mostly missing can't be there in order.
+                if len(known[i].intersection(passage.tolist())) < len(known[i]) * IN_ORDER / 2:
+                    return
+                if (share := overlap(wanted, passage)) >= IN_ORDER:
+                    found.append((batch.column("doc_id")[owner].as_py(), items[i][0], share))
+
+            for owner, i, begin in _copies(words, starts, item_runs).tolist():
+                confirm(owner, i, begin, begin + len(items[i][1]))
             heads, owners = _steps(starts)
             sums = _step_sums(space.projection, _columns(words), heads)
             for span in SPANS:
@@ -230,14 +302,7 @@ def _searcher(space: Space, items: list[tuple[int, np.ndarray]]):
                 units = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
                 near, item = np.nonzero(units @ vectors[asked].T >= NEAR)
                 for head, owner, i in zip(heads[near].tolist(), owners[near].tolist(), asked[item].tolist()):
-                    wanted = items[i][1]
-                    begin, end = head - len(wanted), head + span * STEP + len(wanted)
-                    passage = words[max(starts[owner], begin) : min(starts[owner + 1], end)]
-                    # An item whose distinct words are mostly missing can't be there in order.
-                    if len(known[i].intersection(passage.tolist())) < len(known[i]) * IN_ORDER / 2:
-                        continue
-                    if (share := overlap(wanted, passage)) >= IN_ORDER:
-                        found.append((batch.column("doc_id")[owner].as_py(), items[i][0], share))
+                    confirm(owner, i, head, head + span * STEP)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f[k] for f in found], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
                 names=["doc_id", "item_id", "overlap"],

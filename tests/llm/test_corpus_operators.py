@@ -146,6 +146,19 @@ def test_leaks_find_copies_and_paraphrases(spark, documents, empty):
     assert decontamination.benchmark_leaks(documents, benchmark.where("item_id > 6")).collect() == []
 
 
+def test_leaks_find_every_verbatim_copy(spark):
+    # Items of few or everyday words, inside texts whose other words are rare.
+    rng = random.Random(9)
+    everyday = "the of and to in that is was for on with as by at from".split()
+    items = [" ".join(rng.choices(everyday, k=rng.choice([3, 8, 20, 45]))) for _ in range(20)]
+    around = [[f"{w}{rng.randrange(999)}" for w in prose(rng, "en", 120).split()] for _ in range(60)]
+    texts = [" ".join([*rng.choices(everyday, k=30), *a[:60], *([items[i]] if i < 20 else []), *a[60:]]) for i, a in enumerate(around)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    held = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(held, benchmark).collect()}
+    assert {(d, i) for d, t in enumerate(texts) for i, x in enumerate(items) if f" {x} " in f" {t} "} <= found
+
+
 def test_toxic_words_are_learned(spark, empty):
     # Invented insults in invented prose.
     rng = random.Random(3)
