@@ -133,6 +133,24 @@ def test_quality_counts_and_bands(spark, documents, rows, empty):
     assert fertility.fertility_quality(empty, os.environ["TOKENIZER_DIR"]).collect() == []
 
 
+def test_rare_languages_are_not_judged_by_the_main_one(spark):
+    # Invented texts of real words.
+    words = {
+        "en": "the people found their little house near water and another morning they would travel around world again".split(),
+        "fi": "yhdessä käytännössä työskentelyä hyvää päivää kyllä näytelmän pöydällä äidinkieli löytyä tyttöjä myöhemmin".split(),
+        "pl": "źdźbło chrząszcz wszczął grzęźnie żółć gęślą jaźń szczęście świadczyć krzyż łódź przyszłość".split(),
+    }
+    rng, rows = random.Random(4), []
+    for lang, n in (("en", 3000), ("fi", 25), ("pl", 4)):
+        rows += [(len(rows) + i, " ".join(rng.choices(words[lang], k=60)), lang) for i in range(n)]
+    noise = [(9000 + i, " ".join(f"%{j}#z$" for j in range(40)), lang) for i, lang in enumerate(("en", "fi"))]
+    table = spark.createDataFrame(rows + noise, "doc_id bigint, text string, lang string")
+    found = {r.doc_id: r for r in fertility.fertility_quality(table, os.environ["TOKENIZER_DIR"], "lang").collect()}
+    clean = [r for r in rows if not found[r[0]].base_failed]
+    assert {lang for *_, lang in clean} == set(words) and all(found[r[0]].kept for r in clean if r[2] != "en")
+    assert found[3000].band == "language fi" and not any(found[r[0]].kept for r in noise)
+
+
 def test_leaks_find_copies_and_paraphrases(spark, documents, empty):
     rng = random.Random(8)
     items = [(i, " ".join(f"{w}{rng.randrange(99)}" for w in prose(rng, "en", 40).split())) for i in range(6)] + [(7, None), (8, "")]
