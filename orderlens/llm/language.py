@@ -27,8 +27,10 @@ from orderlens.llm.words import mix, portions, row_of, runs, split_words
 #: Characters in the longest n-grams; all shorter ones count too.
 LONGEST = 3
 BUCKETS = 1 << 16
-#: At most about this many labelled texts, drawn by a hash of their id, train the weights.
+#: About this many labelled texts, drawn by a hash of their id, train the weights.
 TRAINING_TEXTS = 2000
+#: Of each language at least about this many are drawn, or all it has, so that none is lost in a large table.
+LANGUAGE_TEXTS = 50
 UNKNOWN = "und"
 
 
@@ -156,8 +158,9 @@ def train(labelled: DataFrame) -> LanguageModel:
     """Learn from ``labelled`` (``doc_id, text, lang``); rows without language or text are ignored.
 
     Document frequencies are counted over every row.  The weights are fitted
-    on about ``TRAINING_TEXTS`` whole texts, the temperature on a fifth of them
-    that the weights do not see.  Only the n-gram counts of these texts, at most
+    on about ``TRAINING_TEXTS`` whole texts, and more where a language would have
+    fewer than ``LANGUAGE_TEXTS`` of them; the temperature on a fifth of them that
+    the weights do not see.  Only the n-gram counts of these texts, at most
     ``BUCKETS`` numbers each, reach the driver.
     """
     usable = labelled.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
@@ -169,9 +172,12 @@ def train(labelled: DataFrame) -> LanguageModel:
     if not texts:
         return LanguageModel([], idf, np.zeros((BUCKETS, 0)), np.zeros(0), 1.0)
 
-    share = min(1.0, TRAINING_TEXTS / texts)
-    drawn = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1
-    sample = usable.where(drawn).select("text", "lang").mapInArrow(
+    quota = F.greatest(F.lit(TRAINING_TEXTS / texts), LANGUAGE_TEXTS / F.count(F.lit(1)))
+    shares = usable.groupBy("lang").agg(quota.alias("share"))
+    # Rows without id are told apart by their text.
+    place = F.pmod(F.xxhash64(F.lit("language"), F.coalesce("doc_id", F.xxhash64("text"))), F.lit(1 << 30))
+    drawn = usable.join(F.broadcast(shares), "lang").where(place < F.col("share") * (1 << 30) + 1)
+    sample = drawn.select("text", "lang").mapInArrow(
         _features, "lang string, buckets binary, counts binary"
     )
     rows, names = [], []
@@ -182,7 +188,8 @@ def train(labelled: DataFrame) -> LanguageModel:
         names.append(lang)
     languages = sorted(set(names))
     labels = np.array([languages.index(x) for x in names], np.int64)
-    aside = np.arange(len(rows)) % 5 == 0 if len(rows) >= 50 else np.zeros(len(rows), bool)
+    # Every fifth text of each language, so that a language with few texts is still learned.
+    aside = (np.arange(len(rows)) - np.searchsorted(labels, labels)) % 5 == 4 if len(rows) >= 50 else np.zeros(len(rows), bool)
     fitted = fit_ftrl([r for r, a in zip(rows, aside) if not a], labels[~aside], len(languages))
     scores = np.array([values @ fitted[held] for (held, values), a in zip(rows, aside) if a])
     temperature = calibrate(scores, labels[aside]) if len(scores) else 1.0

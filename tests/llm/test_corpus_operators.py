@@ -52,6 +52,16 @@ def test_language_is_learned_from_text(documents, rows, empty):
     assert language.identify_languages(empty).collect() == []
 
 
+def test_rare_language_is_learned_from_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_TEXTS", 200)
+    rng = random.Random(6)
+    made = [(i, prose(rng, "de" if i % 400 == 0 else "en", 30), "de" if i % 400 == 0 else "en") for i in range(12_000)]
+    table = spark.createDataFrame(made, "doc_id bigint, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.identify_languages(table).collect()}
+    assert all(found[i] == lang for i, _, lang in made if lang == "de")
+    assert sum(found[i] == lang for i, _, lang in made) > 0.99 * len(made)
+
+
 def test_shards_are_even_and_slots_have_no_gaps(documents, rows, empty):
     found = sharding.assign_shards(documents, 4).collect()
     texts = {r[0]: (r[1] or "").encode() for r in rows}
