@@ -7,39 +7,61 @@ and read again.  All stages but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.decontamination import benchmark_leaks
-from orderlens.llm.language import UNKNOWN, identify_languages
+from orderlens.llm.language import UNKNOWN, identify_languages, learnable
 from orderlens.llm.mixing import mix_sources
-from orderlens.llm.near_duplicates import near_duplicates
+from orderlens.llm.near_duplicates import duplicate_groups
 from orderlens.llm.sharding import assign_shards
 from orderlens.session import reloaded
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that tells all rows apart and stays the same whenever the files are read.
+
+    Ids can't do this: they may be missing or repeated.  Rows that don't come
+    straight from files are stored first.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key")
+    try:
+        return docs.select("*", place)
+    except AnalysisException:
+        return reloaded(docs, "rows").select("*", place)
+
+
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a recognisable language."""
-    known = identify_languages(docs).where(F.col("lang_pred") != UNKNOWN).select("doc_id")
-    return docs.join(known, "doc_id", "left_semi").select(docs.columns)
+    """Documents whose text has a recognisable language; any text with a letter if no labelled text teaches languages."""
+    if learnable(docs).isEmpty():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return identify_languages(docs, docs.columns).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each near-duplicate group, the one with the smallest id; all documents without id."""
+    keyed = with_row_key(docs)
+    kept = duplicate_groups(keyed, ["row_key"]).where("kept")
+    # Rows that repeat the smallest id are one document.
+    first = kept.where("component IS NOT NULL").groupBy("component").agg(F.min("row_key").alias("row_key"))
+    rows = first.select("row_key").union(kept.where("component IS NULL").select("row_key"))
+    return keyed.join(rows, "row_key", "left_semi").select(docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    texts = keyed.select(F.col("row_key").alias("doc_id"), "text")
+    leaks = benchmark_leaks(texts, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select(F.col("doc_id").alias("row_key"))
+    return keyed.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the source mix takes them: not at all, once or twice."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    keyed = with_row_key(docs)
+    copies = mix_sources(keyed, ["row_key"]).where("copies > 0").select("row_key", "copies")
+    repeated = keyed.join(copies, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(docs.columns)
 
 

@@ -12,7 +12,7 @@ and a text's score is the sum over its words.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.llm.words import mix, portions, row_of, runs, split_words
 
@@ -236,21 +237,27 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def identify_languages(documents: DataFrame) -> DataFrame:
+def learnable(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that languages are learned from."""
+    return documents.where(~held_out() & F.col("text").isNotNull() & F.col("lang").isNotNull())
+
+
+def identify_languages(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """``doc_id, held_out, lang_pred, score`` for every row of ``documents`` (``doc_id, text, lang``).
 
     Learns from the rows that are not held out and have a text and a language,
     then predicts from the text alone.  ``score`` is the calibrated chance of
     ``lang_pred``.  Null texts and texts without a letter give ``und`` and 0, as
     do all texts if nothing could be learned.  Rows without id take part in
-    learning.  Other columns are ignored.
+    learning.  The columns named in ``carried`` follow ``doc_id``; others are ignored.
     """
-    used = documents.select("doc_id", "text", "lang")
-    model = train(used.where(~held_out()))
-    predicted = used.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(
-        _predictor(model, ["doc_id", "held_out"]), "doc_id bigint, held_out boolean, lang_pred string, score double"
+    model = train(learnable(documents.select("doc_id", "text", "lang")))
+    keep = ["doc_id", *[c for c in carried if c != "doc_id"]]
+    used = documents.select(*keep, held_out().alias("held_out"), *([] if "text" in keep else ["text"]))
+    given = used.select(*keep, "held_out").schema
+    return used.mapInArrow(
+        _predictor(model, [*keep, "held_out"]), StructType(given.fields).add("lang_pred", "string").add("score", "double")
     )
-    return predicted
 
 
 def document_languages(spark, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ its totals.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
@@ -112,15 +113,16 @@ def targets(sizes: DataFrame) -> DataFrame:
     return weighed.withColumn("target", F.least(most, F.col("weight") * F.lit(rate))).drop("weight")
 
 
-def mix_sources(documents: DataFrame) -> DataFrame:
+def mix_sources(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """``doc_id, size, source_size, target, taken, copies`` for every row of ``documents`` (``doc_id, text, source``).
 
     ``copies`` says how often the mix holds the document, at most twice, and
     ``taken`` how many words that is.  A null source is a source of its own.
     Null and blank texts have size 0.  Repeated rows are decided one by one.
-    The same rows give the same result in any order.  Other columns are ignored.
+    The same rows give the same result in any order.  The columns named in
+    ``carried`` come last; others are ignored.
     """
-    sized = reloaded(documents.select("doc_id", "source", word_count("text").alias("size")), "sizes")
+    sized = reloaded(documents.select("doc_id", "source", word_count("text").alias("size"), *carried), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     aimed = reloaded(targets(sources), "targets")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -147,7 +149,8 @@ def mix_sources(documents: DataFrame) -> DataFrame:
         every = every.unionByName(more)
     copies = (F.col("sure") + F.round("chance")).cast("int")
     return every.select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies")
+        "doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"), copies.alias("copies"),
+        *carried,
     )
 
 

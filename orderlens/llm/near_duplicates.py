@@ -21,13 +21,14 @@ parity bitmaps.  Every link is confirmed on the full sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.llm.words import mix, portions, row_of, shingles, split_words
 from orderlens.operators.components import connected_components
@@ -77,8 +78,9 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(np.diff(starts)),
                 _set_hashes(values, starts),
                 _lists(marks.ravel(), np.arange(len(marks) + 1) * COORDINATES),
+                *batch.columns[2:],
             ],
-            names=["doc_id", "n_shingles", "set_hash", "signature"],
+            names=["doc_id", "n_shingles", "set_hash", "signature", *batch.schema.names[2:]],
         )
 
 
@@ -182,9 +184,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     appear in the result.  A row without id gets a null component and is kept.
     Other columns are ignored.
     """
+    return duplicate_groups(documents).drop("component")
+
+
+def duplicate_groups(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The columns of ``near_duplicates``, ``component`` and the columns named in ``carried``.
+
+    ``component`` tells linked texts from others even where they share an id;
+    it is null for rows without id and for texts without words.
+    """
+    given = StructType.fromDDL("doc_id bigint, n_shingles bigint, set_hash bigint, signature array<bigint>")
     sketched = reloaded(
-        documents.select("doc_id", "text").mapInArrow(
-            _sketch, "doc_id bigint, n_shingles bigint, set_hash bigint, signature array<bigint>"
+        documents.select("doc_id", "text", *carried).mapInArrow(
+            _sketch, StructType(given.fields + documents.select(*carried).schema.fields)
         ),
         "sketches",
     )
@@ -215,14 +227,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         F.col("id").alias("set_hash"), "doc_id", F.coalesce("component", "id").alias("component")
     )
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    found = grouped.drop("doc_id").join(smallest, "component").drop("component")
+    found = grouped.drop("doc_id").join(smallest, "component")
     rows = sketched.drop("signature").join(found, "set_hash", "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    linked = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    smallest_id = F.when(linked, F.col("component_id")).otherwise(F.col("doc_id"))
     return rows.select(
         "doc_id",
         "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), component).alias("component_id"),
-        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
+        smallest_id.alias("component_id"),
+        F.coalesce(F.col("doc_id") == smallest_id, F.lit(True)).alias("kept"),
+        F.when(linked, F.col("component")).alias("component"),
+        *carried,
     )
 
 
