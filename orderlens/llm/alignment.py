@@ -34,7 +34,9 @@ from orderlens.session import reloaded
 #: Between a visible character and a space that something follows; tokens of neither vocabulary reach across.
 CUT = re.compile(r"(?<=[!-~\w])(?= [\s\S])")
 #: Characters of distinct pieces that a task remembers between portions of text.
-REMEMBERED = 8 << 20
+REMEMBERED = 4 << 20
+#: Pieces encoded at once.
+TOGETHER = 20_000
 #: Most links whose counts are broadcast.  They are those in more than 1/BROADCAST_LINKS of all (document, link) pairs.
 BROADCAST_LINKS = 250_000
 #: A link is its A id times this plus its B id.
@@ -137,8 +139,6 @@ class Aligner:
 
     def learn(self, pieces: list[str]) -> None:
         """Align new pieces, each of which begins with a space."""
-        if not pieces:
-            return
         a, b, spelled = self.encode(pieces)
         numbers = np.stack([*(np.bincount(side[1], minlength=len(pieces)) for side in (a, b))], axis=1)
         (a_ids, a_owner, a_ends), (b_ids, b_owner, b_ends) = (tuple(x[spelled[s[1]]] for x in s) for s in (a, b))
@@ -194,7 +194,8 @@ class Aligner:
                     self.characters += len(piece)
                     fresh.append(piece)
             found.append(np.array([self.places[piece] for piece in cut], np.int64))
-        self.learn(fresh)
+        for begin in range(0, len(fresh), TOGETHER):
+            self.learn(fresh[begin : begin + TOGETHER])
         return [p if (self.numbers[p, 4] >= 0).all() else p[:0] for p in found]
 
 
