@@ -1,7 +1,7 @@
 """Approximate and bounded-memory summaries.
 
-Distinct counts use HyperLogLog sketches and quantiles use Spark's
-Greenwald-Khanna summaries, both merged map-side, so no group is ever
+Distinct counts use HyperLogLog sketches, quantiles Spark's Greenwald-Khanna
+summaries and frequent products a fixed set of counters, all merged map-side, so no group is ever
 gathered in one place whatever its size.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import month_key
+from orderlens.operators.sketches import frequent_products, product_summaries
 
 # Size of the distinct-count sketches as a power of two: their relative
 # standard deviation is 0.4%, so a 2% error is almost five of them away.
@@ -35,15 +36,13 @@ def approx_buyers_by_month(orders: DataFrame, customers: DataFrame, items: DataF
 
 
 def heavy_products(items: DataFrame, share: float = 0.005) -> DataFrame:
-    """Products holding at least ``share`` of all lines, with their line counts.
+    """Products estimated to hold at least ``share`` of all lines, with their line counts.
 
-    Counts are combined map-side, so each task keeps one counter per product
-    it has seen and the shuffle carries one row per product per task.  The
-    counts are exact, well inside any error a sketch would be allowed.
+    One pass with memory of a fixed size in every task, however many products
+    there are.  Counts are off by at most 0.02% of the lines.
     """
-    counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
-    total = items.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("lines_estimate") >= total * F.lit(share)).orderBy(
+    summary = product_summaries(items.withColumn("period", F.lit(0)), "period")
+    return frequent_products(summary, F.col("period"), "period", share).drop("period").orderBy(
         F.desc("lines_estimate"), "product_id"
     )
 

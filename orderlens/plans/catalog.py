@@ -12,6 +12,7 @@ from orderlens.plans import (
     delivery_reports,
     exploration,
     graph_reports,
+    history_reports,
     kpi_reports,
     load_jobs,
     model_reports,
@@ -93,6 +94,16 @@ REPORTS: dict[str, Job] = {
     "customer_kmeans_segments": model_reports.customer_kmeans_segments,
     "monthly_revenue_forecast": model_reports.monthly_revenue_forecast,
     "repeat_purchase_propensity": model_reports.repeat_purchase_propensity,
+    "incremental_monthly_revenue": history_reports.incremental_monthly_revenue,
+    "order_status_history": history_reports.order_status_history,
+    "late_rate_restatements": history_reports.late_rate_restatements,
+    "extract_differences": history_reports.extract_differences,
+    "dashboard_order_lines": history_reports.dashboard_order_lines,
+    "frequent_products_sketch": history_reports.frequent_products_sketch,
+    "buyers_any_period": history_reports.buyers_any_period,
+    "time_to_second_order": history_reports.time_to_second_order,
+    "last_visit_before_order": history_reports.last_visit_before_order,
+    "revenue_change_points": history_reports.revenue_change_points,
     "bucketed_join_layout": load_jobs.bucketed_join_layout,
     "kpi_refresh": load_jobs.kpi_refresh,
     "project_alias": building_blocks.project_alias,

@@ -24,9 +24,24 @@ def table_exists(spark: SparkSession, name: str, database: str | None = None) ->
 
 
 def show_version(spark: SparkSession, name: str, version: str, database: str | None = None) -> None:
-    """Make view ``name`` read table ``version``, in one change if the view exists."""
-    change = "ALTER" if table_exists(spark, name, database) else "CREATE"
-    spark.sql(f"{change} VIEW {qualified(name, database)} AS SELECT * FROM {qualified(version, database)}")
+    """Make view ``name`` read table ``version``, in one change if the view exists.
+
+    A plain table of that name, as other loads may have left, is first renamed to a
+    version of its own.  It keeps its rows, and gets its name back if the view can't be made.
+    """
+    view = f"VIEW {qualified(name, database)} AS SELECT * FROM {qualified(version, database)}"
+    if not table_exists(spark, name, database):
+        spark.sql(f"CREATE {view}")
+    elif spark.catalog.getTable(qualified(name, database)).tableType == "VIEW":
+        spark.sql(f"ALTER {view}")
+    else:
+        earlier = f"{name}_v_{uuid.uuid4().hex}"
+        spark.sql(f"ALTER TABLE {qualified(name, database)} RENAME TO {qualified(earlier, database)}")
+        try:
+            spark.sql(f"CREATE {view}")
+        except Exception:
+            spark.sql(f"ALTER TABLE {qualified(earlier, database)} RENAME TO {qualified(name, database)}")
+            raise
 
 
 def publish(
@@ -36,12 +51,15 @@ def publish(
     database: str | None = None,
     bucket_by: str | None = None,
     buckets: int | None = None,
+    partition_by: str | None = None,
 ) -> str:
     """Write ``df`` as a new version of table ``name`` under ``root`` and show it to readers.
 
     With ``bucket_by``, the version is written bucketed and sorted on that
     column into ``buckets`` files per writer, so joins between tables
-    bucketed alike on the join key need no exchange.  Returns the version folder.
+    bucketed alike on the join key need no exchange.  With ``partition_by``, rows
+    lie in one folder per value of that column, and a filter on it reads no others.
+    Returns the version folder.
     """
     spark = df.sparkSession
     if database:
@@ -51,6 +69,8 @@ def publish(
     writer = df.write.mode("errorifexists").format("parquet").option("path", location)
     if bucket_by is not None:
         writer = writer.bucketBy(buckets or 8, bucket_by).sortBy(bucket_by)
+    if partition_by is not None:
+        writer = writer.partitionBy(partition_by)
     writer.saveAsTable(qualified(version, database))
     show_version(spark, name, version, database)
     return location

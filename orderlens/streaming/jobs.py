@@ -7,21 +7,27 @@ aggregation state) lives in the query's checkpoint folder, so calling the
 function again, after new files or after a crash, resumes exactly where the
 previous run committed: no file is read twice and no row is lost or doubled.
 Appending sinks are Spark's file sink, whose commit log makes each batch
-visible once; result tables that are rewritten in full are replaced per
-batch, which is idempotent when a batch is replayed.
+visible once, or batches listed when complete (:mod:`orderlens.streaming.batches`).
 
 Rows may arrive late by any amount, so no watermark drops them; the
 deduplication state therefore grows with the number of distinct keys and
-is kept on disk by the RocksDB state store.
+is kept on disk by the RocksDB state store.  Where the first or latest row of a
+key counts, batches hold one row per key and are merged when read, which needs no
+state at all.  Rows arrive in the order of their files' times and names, and then of
+their place in the file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.functions import calendar_days, mean, parse_timestamp
+from orderlens.operators.changes import latest_rows
+from orderlens.streaming.batches import commit_batch, merge_batches, read_batches, read_newest
 
 # The state store that keeps deduplication keys on local disk, not in memory.
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -57,11 +63,31 @@ def _append_files(df: DataFrame, target: str, checkpoint: str) -> None:
     _run(df.writeStream.format("parquet").outputMode("append").option("path", target), checkpoint)
 
 
-def _replace_each_batch(df: DataFrame, target: str, checkpoint: str, mode: str = "complete") -> None:
+def _each_batch(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+    _run(df.writeStream.outputMode(mode).foreachBatch(write), checkpoint)
+
+
+#: When a row arrived, for comparison with other rows.
+ARRIVAL = "_arrival"
+
+
+def with_arrival(stream: DataFrame) -> DataFrame:
+    """Rows of a Parquet file stream with their place in the order of arrival."""
+    place = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    return stream.select("*", place.alias(ARRIVAL))
+
+
+def _append_first_rows(arriving: DataFrame, key: list[str], target: str, checkpoint: str) -> None:
+    """Add the first arriving row of every ``key`` that ``target`` does not hold yet."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        columns = [c for c in batch.columns if c != ARRIVAL]
+        first = batch.groupBy(*key).agg(F.min(F.struct(ARRIVAL, *columns)).alias("first")).select("first.*").select(columns)
+        if batch_id:
+            first = first.join(read_batches(batch.sparkSession, target, batch_id).select(key), key, "left_anti")
+        commit_batch(first, target, batch_id)
 
-    _run(df.writeStream.outputMode(mode).foreachBatch(write), checkpoint)
+    _each_batch(arriving, write, checkpoint)
 
 
 # ---------------------------------------------------------------- distinct rows
@@ -130,6 +156,7 @@ def late_rows(orders: DataFrame) -> DataFrame:
         estimated.alias("estimated_date"),
         delivered.alias("delivered_at"),
         delay.cast("int").alias("delay_days"),
+        *([ARRIVAL] if ARRIVAL in orders.columns else []),
     )
 
 
@@ -137,8 +164,12 @@ def run_late_delivery_alerts(
     spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str
 ) -> None:
     """Append one alert per late order, the first time any of its rows shows it late."""
-    alerts = late_rows(file_stream(spark, source, schema)).dropDuplicates(["order_id"])
-    _append_files(alerts, target, checkpoint)
+    _append_first_rows(late_rows(with_arrival(file_stream(spark, source, schema))), ["order_id"], target, checkpoint)
+
+
+def late_delivery_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """All alerts so far."""
+    return read_batches(spark, target)
 
 
 # ------------------------------------------------------------- review streams
@@ -166,13 +197,12 @@ def run_review_scores_daily(
 
     A review is its first arriving row per (review_id, order_id).
     """
-    reviews = file_stream(spark, source, schema).dropDuplicates(["review_id", "order_id"])
-    _append_files(reviews, target, checkpoint)
+    _append_first_rows(with_arrival(file_stream(spark, source, schema)), ["review_id", "order_id"], target, checkpoint)
 
 
 def review_scores_daily_view(spark: SparkSession, target: str) -> DataFrame:
     """Daily review count, scored count, mean score and low scores, by creation day."""
-    reviews = read_table(spark, target).withColumn("day", parse_timestamp("review_creation_date").cast("date"))
+    reviews = read_batches(spark, target).withColumn("day", parse_timestamp("review_creation_date").cast("date"))
     score = F.col("review_score")
     return (
         reviews.where(F.col("day").isNotNull())
@@ -195,21 +225,99 @@ def run_hourly_order_counts(
 ) -> None:
     """Keep hourly counts of distinct orders, delivered and canceled, current.
 
-    Each order counts once, from its first row; the hourly totals are kept
-    in the aggregation state and the whole (small) hourly table is replaced
-    after every batch.
+    An order counts in an hour if any of its rows names that purchase hour, and
+    as delivered or canceled there once any of them has that status.  These
+    facts are told apart before they are counted, so repeated rows add nothing.
+    Each batch stores the whole (small) table anew.
     """
-    orders = file_stream(spark, source, schema).dropDuplicates(["order_id"])
     ts = parse_timestamp("order_purchase_timestamp")
     hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
-    counts = (
-        orders.where(hour.isNotNull())
-        .groupBy(hour.alias("hour_start"))
-        .agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.count_if(F.col("order_status") == "delivered").alias("delivered"),
-            F.count_if(F.col("order_status") == "canceled").alias("canceled"),
-        )
+    status = F.when(F.col("order_status").isin("delivered", "canceled"), F.col("order_status"))
+    facts = (
+        file_stream(spark, source, schema)
+        .select("order_id", hour.alias("hour_start"), F.explode(F.array_compact(F.array(F.lit("ordered"), status))).alias("fact"))
+        .where("hour_start IS NOT NULL")
+        .dropDuplicates(["order_id", "hour_start", "fact"])
+    )
+    names = {"orders": "ordered", "delivered": "delivered", "canceled": "canceled"}
+    counts = facts.groupBy("hour_start").agg(*(F.count_if(F.col("fact") == fact).alias(name) for name, fact in names.items()))
+    _each_batch(counts, lambda batch, batch_id: commit_batch(batch, target, batch_id), checkpoint, "complete")
+
+
+def hourly_order_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The counts after the newest batch."""
+    return read_newest(spark, target)
+
+
+# --------------------------------------------------------- current order states
+
+
+def run_current_orders(spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str) -> None:
+    """Take in changed orders (order columns and ``extracted_at``) that arrive late, repeated and out of order.
+
+    Each batch keeps the latest state of its orders.  An older state may come in a
+    later batch; it never wins, as :func:`current_orders` compares extract times.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        commit_batch(latest_rows(batch, ["order_id"]), target, batch_id)
+
+    _each_batch(file_stream(spark, source, schema), write, checkpoint)
+    merge_batches(spark, target, lambda rows: latest_rows(rows, ["order_id"]))
+
+
+def current_orders(spark: SparkSession, target: str) -> DataFrame:
+    """Every order seen so far, as its latest extract showed it."""
+    return latest_rows(read_batches(spark, target), ["order_id"])
+
+
+# --------------------------------------------------------------- overdue orders
+
+CLOSED = ("delivered", "canceled", "unavailable")
+
+
+def order_deadlines(changes: DataFrame) -> DataFrame:
+    """Per order, what decides whether it is overdue: its latest extract's facts and its earliest closing one.
+
+    The result of several parts of the changes can be merged by :func:`merged_deadlines`.
+    """
+    at = parse_timestamp("extracted_at")
+    estimated = parse_timestamp("order_estimated_delivery_date").cast("date")
+    closing = F.when(F.col("order_status").isin(*CLOSED), F.struct(at.alias("at"), F.col("order_status").alias("status")))
+    rows = changes.where(at.isNotNull()).select(
+        "order_id", F.struct(at.alias("at"), "customer_id", estimated.alias("estimated")).alias("latest"), closing.alias("closing")
     )
-    _replace_each_batch(counts, target, checkpoint)
+    return merged_deadlines(rows)
 
+
+def merged_deadlines(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("order_id").agg(F.max("latest").alias("latest"), F.min("closing").alias("closing"))
+
+
+def run_overdue_orders(spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str) -> None:
+    """Take in changed orders and keep, per batch, what decides whether they are overdue."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        commit_batch(order_deadlines(batch), target, batch_id)
+
+    _each_batch(file_stream(spark, source, schema), write, checkpoint)
+    merge_batches(spark, target, merged_deadlines)
+
+
+def overdue_orders(spark: SparkSession, target: str) -> DataFrame:
+    """Orders that had not closed by the day after their estimated day, once an extract of that day or later came in.
+
+    Open orders are listed too.  An order leaves the list if a late row shows that it had closed in time.
+    """
+    parts = read_batches(spark, target)
+    seen_until = parts.agg(F.max("latest.at").cast("date")).scalar()
+    due = F.date_add("latest.estimated", 1)
+    closed_on = F.col("closing.at").cast("date")
+    return merged_deadlines(parts).where((due <= seen_until) & (closed_on.isNull() | (closed_on > due))).select(
+        "order_id",
+        "latest.customer_id",
+        F.col("latest.estimated").alias("estimated_date"),
+        closed_on.alias("closed_on"),
+        F.col("closing.status").alias("closing_status"),
+        F.datediff(closed_on, due).alias("days_overdue"),
+    )
