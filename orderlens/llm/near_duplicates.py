@@ -174,6 +174,12 @@ def _open_pairs(posted: DataFrame) -> DataFrame:
     return met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
+def _in_component(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
+    """``rows`` with the component of column ``node`` as column ``name``; a node without links is its own component."""
+    found = groups.select(F.col("node").alias(node), F.col("component").alias("_component"))
+    return rows.join(found, node, "left").withColumn(name, F.coalesce("_component", node)).drop("_component")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``documents`` (``doc_id, text``).
 
@@ -215,16 +221,17 @@ def duplicate_groups(documents: DataFrame, carried: Sequence[str] = ()) -> DataF
 
     posted = near.select("id", "n", "shared", "bitmap", "lists", F.explode("lists").alias("list"))
     links = reloaded(_confirmed(_pivot_pairs(posted), near), "links")
-    groups = connected_components(links)
-    component = F.coalesce("component", "id").alias("component")
-    placed = near.join(groups, near["id"] == groups["node"], "left").select(
-        "id", "n", "shared", "bitmap", "lists", F.explode("lists").alias("list"), component
+    groups = reloaded(connected_components(links), "groups")
+    placed = _in_component(near, groups, "id", "component").select(
+        "id", "n", "shared", "bitmap", "lists", F.explode("lists").alias("list"), "component"
     )
-    more = _confirmed(_open_pairs(reloaded(placed, "placed")), near)
-    joined = connected_components(links.union(more))
-
-    grouped = sets.join(joined, sets["id"] == joined["node"], "left").select(
-        F.col("id").alias("set_hash"), "doc_id", F.coalesce("component", "id").alias("component")
+    more = reloaded(_confirmed(_open_pairs(reloaded(placed, "placed")), near), "more-links")
+    # Components found so far are single nodes for the links between them.
+    between = _in_component(_in_component(more, groups, "a", "x"), groups, "b", "y").select("x", "y")
+    joined = reloaded(connected_components(between), "joined-groups")
+    first = _in_component(sets.select("id", "doc_id"), groups, "id", "part")
+    grouped = reloaded(
+        _in_component(first, joined, "part", "component").select(F.col("id").alias("set_hash"), "doc_id", "component"), "grouped"
     )
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = grouped.drop("doc_id").join(smallest, "component")
