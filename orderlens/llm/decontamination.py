@@ -144,13 +144,8 @@ def _added(parts: DataFrame, size: int) -> np.ndarray:
         total = column.flatten().to_numpy().reshape(len(column), -1).sum(axis=0, dtype=np.float64)
         return pa.table({"part": [key[0].as_py()], "values": pa.array([total], pa.list_(pa.float64()))})
 
-    rows = parts.groupBy("part").applyInArrow(add, "part bigint, values array<double>").collect()
-    found = np.zeros(size)
-    at = 0
-    for _, values in sorted(rows):
-        found[at : at + len(values)] = values
-        at += len(values)
-    return found
+    rows = parts.groupBy("part").applyInArrow(add, "part bigint, values array<double>").toArrow().sort_by("part")
+    return rows.column("values").combine_chunks().flatten().to_numpy() if len(rows) else np.zeros(size)
 
 
 def _range_finder(idf: np.ndarray):

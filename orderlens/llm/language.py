@@ -36,10 +36,14 @@ UNKNOWN = "und"
 
 
 class LanguageModel(NamedTuple):
-    """``weights[bucket, language]`` with the inverse document frequencies already multiplied in."""
+    """``weights[i, language]`` of n-gram ``buckets[i]``, with its inverse document frequency already multiplied in.
+
+    Only n-grams with a weight for some language are kept.
+    """
 
     languages: list[str]
     idf: np.ndarray
+    buckets: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
     temperature: float
@@ -155,46 +159,63 @@ def calibrate(scores: np.ndarray, labels: np.ndarray) -> float:
     return min(np.geomspace(0.2, 20, 80).tolist(), key=loss) if len(labels) else 1.0
 
 
+def _fitter(idf: np.ndarray):
+    """Fit a model to all rows of :func:`_features` in one task and give it as one row."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = sorted(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        rows, names = [], []
+        for lang, found, counts in sample:
+            held = np.frombuffer(found, np.int64)
+            values = np.frombuffer(counts) * idf[held]
+            rows.append((np.append(held, BUCKETS), np.append(values / max(values.sum(), 1e-9) * 20, 1.0)))
+            names.append(lang)
+        languages = sorted(set(names))
+        labels = np.array([languages.index(x) for x in names], np.int64)
+        # Every fifth text of each language, so that a language with few texts is still learned.
+        aside = (np.arange(len(rows)) - np.searchsorted(labels, labels)) % 5 == 4 if len(rows) >= 50 else np.zeros(len(rows), bool)
+        fitted = fit_ftrl([r for r, a in zip(rows, aside) if not a], labels[~aside], len(languages))
+        scores = np.array([values @ fitted[held] for (held, values), a in zip(rows, aside) if a])
+        temperature = calibrate(scores, labels[aside]) if len(scores) else 1.0
+        used = np.flatnonzero((fitted[:-1] != 0).any(axis=1))
+        packed = (used, fitted[used] * idf[used, None] * 20, fitted[-1])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([languages]), *(pa.array([x.tobytes()], pa.binary()) for x in packed), pa.array([temperature])],
+            names=["languages", "buckets", "weights", "bias", "temperature"],
+        )
+
+    return fit
+
+
 def train(labelled: DataFrame) -> LanguageModel:
     """Learn from ``labelled`` (``doc_id, text, lang``); rows without language or text are ignored.
 
     Document frequencies are counted over every row.  The weights are fitted
     on about ``TRAINING_TEXTS`` whole texts, and more where a language would have
     fewer than ``LANGUAGE_TEXTS`` of them; the temperature on a fifth of them that
-    the weights do not see.  Only the n-gram counts of these texts, at most
-    ``BUCKETS`` numbers each, reach the driver.
+    the weights do not see.  One task fits them to the n-gram counts of these texts,
+    at most ``BUCKETS`` numbers each; only the finished weights reach the driver.
     """
     usable = labelled.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     counted = usable.select("text").mapInArrow(_frequencies, "bucket bigint, texts bigint")
-    frequency = {r[0]: r[1] for r in counted.groupBy("bucket").agg(F.sum("texts")).collect()}
-    texts = frequency.pop(-1, 0)
+    counts = counted.groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow()
+    held, seen = (counts.column(c).to_numpy() for c in ("bucket", "texts"))
+    texts = int(seen[held == -1].sum())
     idf = np.full(BUCKETS, math.log(texts + 1) + 1)
-    idf[list(frequency)] = np.log((texts + 1) / (np.array(list(frequency.values())) + 1)) + 1 if frequency else 0
+    idf[held[held >= 0]] = np.log((texts + 1) / (seen[held >= 0] + 1)) + 1
     if not texts:
-        return LanguageModel([], idf, np.zeros((BUCKETS, 0)), np.zeros(0), 1.0)
+        return LanguageModel([], idf, np.empty(0, np.int64), np.zeros((0, 0)), np.zeros(0), 1.0)
 
     quota = F.greatest(F.lit(TRAINING_TEXTS / texts), LANGUAGE_TEXTS / F.count(F.lit(1)))
     shares = usable.groupBy("lang").agg(quota.alias("share"))
     # Rows without id are told apart by their text.
     place = F.pmod(F.xxhash64(F.lit("language"), F.coalesce("doc_id", F.xxhash64("text"))), F.lit(1 << 30))
     drawn = usable.join(F.broadcast(shares), "lang").where(place < F.col("share") * (1 << 30) + 1)
-    sample = drawn.select("text", "lang").mapInArrow(
-        _features, "lang string, buckets binary, counts binary"
-    )
-    rows, names = [], []
-    for lang, found, counts in sorted(map(tuple, sample.collect())):
-        held = np.frombuffer(found, np.int64)
-        values = np.frombuffer(counts) * idf[held]
-        rows.append((np.append(held, BUCKETS), np.append(values / max(values.sum(), 1e-9) * 20, 1.0)))
-        names.append(lang)
-    languages = sorted(set(names))
-    labels = np.array([languages.index(x) for x in names], np.int64)
-    # Every fifth text of each language, so that a language with few texts is still learned.
-    aside = (np.arange(len(rows)) - np.searchsorted(labels, labels)) % 5 == 4 if len(rows) >= 50 else np.zeros(len(rows), bool)
-    fitted = fit_ftrl([r for r, a in zip(rows, aside) if not a], labels[~aside], len(languages))
-    scores = np.array([values @ fitted[held] for (held, values), a in zip(rows, aside) if a])
-    temperature = calibrate(scores, labels[aside]) if len(scores) else 1.0
-    return LanguageModel(languages, idf, fitted[:-1] * idf[:, None] * 20, fitted[-1], temperature)
+    sample = drawn.select("text", "lang").mapInArrow(_features, "lang string, buckets binary, counts binary")
+    schema = "languages array<string>, buckets binary, weights binary, bias binary, temperature double"
+    row = sample.repartition(1).mapInArrow(_fitter(idf), schema).first()
+    buckets, weights, bias = np.frombuffer(row.buckets, np.int64), np.frombuffer(row.weights), np.frombuffer(row.bias)
+    return LanguageModel(row.languages, idf, buckets, weights.reshape(len(buckets), -1), bias, row.temperature)
 
 
 def predict(texts: pa.Array, model: LanguageModel) -> pd.DataFrame:
@@ -202,7 +223,10 @@ def predict(texts: pa.Array, model: LanguageModel) -> pd.DataFrame:
     words = split_words(texts)
     buckets, starts = ngrams(words.vocabulary)
     owners, size = row_of(starts), len(words.vocabulary)
-    totals = [np.bincount(owners, values[buckets], size) for values in (*model.weights.T, model.idf)]
+    kept = np.full(BUCKETS, len(model.buckets))
+    kept[model.buckets] = np.arange(len(model.buckets))
+    weighted = (np.append(column, 0.0)[kept] for column in model.weights.T)
+    totals = [np.bincount(owners, values[buckets], size) for values in (*weighted, model.idf)]
     totals.append(pc.match_substring_regex(words.vocabulary, r"\pL").to_numpy(zero_copy_only=False))
     rows = row_of(words.starts)
     sums = np.stack([np.bincount(rows, t[words.codes], len(texts)) for t in totals], axis=1)
