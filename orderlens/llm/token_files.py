@@ -27,7 +27,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.words import portions, runs, split_words
@@ -40,8 +40,6 @@ END_ID = 1
 MAGIC = b"PFR1"
 #: Distinct words whose ids a task remembers between portions of text.
 REMEMBERED = 1_000_000
-#: Most files whose starts (16 bytes each) are broadcast to readers; more are joined by a shuffle.
-BROADCAST_FILES = 500_000
 
 
 def pack(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
@@ -111,7 +109,7 @@ class WordEncoder:
     """Token ids of words, each distinct word encoded once.
 
     Valid for vocabularies that split texts at white space and drop it, in
-    which a text's ids are those of its words in a row, and that ignore case.
+    which a text's ids are those of its words in a row.
     """
 
     def __init__(self, vocabulary_file: str):
@@ -132,7 +130,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``END_ID``, and the number of each text's ids."""
-        words = split_words(pc.ascii_lower(texts))
+        words = split_words(texts)
         if len(self.words) > REMEMBERED:
             self.words, self.ids, self.starts = self.words.slice(0, 0), self.ids[:0], self.starts[:1]
         vocabulary = words.vocabulary
@@ -164,8 +162,7 @@ def _writer(vocabulary_file: str):
             ids, counts = encoder.encode(batch.column("text"))
             doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([doc_ids[0]]), pa.array([len(ids)]), pa.array([write_file(doc_ids, counts, ids)], pa.binary())],
-                names=["first_doc_id", "n_ids", "file"],
+                [pa.array([len(ids)]), pa.array([write_file(doc_ids, counts, ids)], pa.binary())], names=["n_ids", "file"]
             )
 
     return write
@@ -177,10 +174,13 @@ def write_token_files(documents: DataFrame, vocabulary_file: str, folder: str) -
     Documents go in ascending id; null texts are empty and hold only the end
     id.  Rows without id are left out, as files name documents by id.  Repeated
     rows follow one another.  Other columns are ignored.
+
+    Files have a ``number`` that grows in their order: the task's place times 2^33, plus the file's place in the task.
     """
     ordered = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(_writer(vocabulary_file), "first_doc_id bigint, n_ids bigint, file binary").write.parquet(folder)
+    files = ordered.mapInArrow(_writer(vocabulary_file), "n_ids bigint, file binary")
+    files.select(F.monotonically_increasing_id().alias("number"), "*").write.parquet(folder)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,12 +203,13 @@ def read_token_files(spark, folder: str) -> DataFrame:
     the decoded ids as little-endian 32-bit integers.
     """
     files = spark.read.parquet(folder)
-    sizes = sorted(files.select("first_doc_id", "n_ids").collect())
-    before = np.cumsum([0, *(n for _, n in sizes)]).tolist()
-    offsets = spark.createDataFrame([(d, b) for (d, _), b in zip(sizes, before)], "first_doc_id bigint, first bigint")
-    if len(sizes) <= BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
-    return files.join(offsets, "first_doc_id").select("first", "file").mapInArrow(
+    sizes = files.select("number", "n_ids", F.shiftright("number", 33).alias("task"))
+    # One row per writing task; then running totals within each task.
+    tasks = sizes.groupBy("task").agg(F.sum("n_ids").alias("ids"))
+    ahead = tasks.select("task", (F.sum("ids").over(Window.orderBy("task")) - F.col("ids")).alias("ahead"))
+    inside = F.sum("n_ids").over(Window.partitionBy("task").orderBy("number")) - F.col("n_ids")
+    offsets = sizes.withColumn("inside", inside).join(ahead, "task").select("number", (F.col("ahead") + F.col("inside")).alias("first"))
+    return files.join(offsets, "number").select("first", "file").mapInArrow(
         _read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
     )
 
