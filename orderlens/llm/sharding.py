@@ -4,8 +4,8 @@ Documents are ordered by a hash of their text, so equal texts stand together.
 Splitters cut this order into many small ranges: a sample of keys is drawn in
 which a document's chance grows with its size, and its quantiles become the
 boundaries.  The ranges are then measured over all documents.  A range that
-came out too full, such as one text with very many copies, is subdivided by a
-hash of the document id.  Consecutive ranges fill the shards.
+came out too full is subdivided by text.  Only a text whose copies overfill a range by
+themselves is cut, by a hash of the document id.  Consecutive ranges fill the shards.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from orderlens.session import reloaded
 
 SHARDS = 8
-#: Ranges per shard; a shard's size is off by about half a range at most.
+#: Least ranges per shard; a shard's size is off by about half a range at most.
 RANGES = 64
+#: Rows that one range should hold at most.
+RANGE_ROWS = 1_000_000
 #: Keys drawn per range.
 DRAWS = 16
 _UNIT = float(1 << 30)
@@ -45,7 +47,7 @@ def assign_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     ``size`` is the text's length in UTF-8 bytes plus one, and shards come near
     an equal share of all sizes.  ``slot`` numbers a shard's rows from 0 without
-    gaps.  Equal texts share a shard unless a shard boundary falls among them.
+    gaps.  Equal texts share a shard unless their copies overfill a range of their own.
     Null texts count as empty.  Repeated rows get slots of their own.  An empty
     table gives an empty result.  Other columns are ignored.
     """
@@ -59,31 +61,41 @@ def assign_shards(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
         ),
         "shard-keys",
     )
-    total = keyed.agg(F.sum("size")).first()[0] or 0
-    bounds = splitters(keyed, total, shards * RANGES)
+    total, rows = keyed.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
+    ranges = max(shards * RANGES, -(-rows // RANGE_ROWS))
+    bounds = splitters(keyed, total, ranges)
 
     @F.pandas_udf("int")
     def range_of(key: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(np.array(bounds, np.int64), key.to_numpy()))
 
     ranged = keyed.withColumn("range", range_of("key"))
-    full = total / (shards * RANGES)
-    measured = {r: size for r, size in ranged.groupBy("range").agg(F.sum("size")).collect()}
-    parts = {r: int(size // full) for r, size in measured.items() if size >= 2 * full}
-    wide = F.create_map(*[F.lit(x) for pair in parts.items() for x in pair]).cast("map<int,int>")
-    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.coalesce(wide[F.col("range")], F.lit(1))).cast("int")
-    divided = reloaded(ranged.withColumn("part", part), "shard-ranges")
-
-    sizes = sorted(divided.groupBy("range", "part").agg(F.sum("size"), F.count(F.lit(1))).collect())
+    full = total / ranges
+    # Tables with at most one row per range, and per text that is larger than a range, are small enough to broadcast.
+    parts = F.floor(F.col("all") / full).alias("parts")
+    overfull = F.broadcast(ranged.groupBy("range").agg(F.sum("size").alias("all")).where(F.col("all") >= 2 * full).select("range", parts))
+    slices = F.ceil(F.sum("size") / full).alias("slices")
+    hot = F.broadcast(ranged.join(overfull, "range").groupBy("key").agg(slices).where("slices > 1"))
+    part = F.when(F.col("slices").isNotNull(), F.pmod(F.xxhash64("doc_id", F.lit("part")), "slices")).otherwise(
+        F.pmod(F.xxhash64("key", F.lit("part")), F.coalesce("parts", F.lit(1)))
+    )
+    divided = reloaded(
+        ranged.join(overfull, "range", "left").join(hot, "key", "left").select(
+            *ranged.columns, F.when(F.col("slices").isNotNull(), F.col("key")).otherwise(0).alias("hot"), part.cast("int").alias("part")
+        ),
+        "shard-ranges",
+    )
+
+    sizes = sorted(divided.groupBy("range", "hot", "part").agg(F.sum("size"), F.count(F.lit(1))).collect())
     placed, before, taken = [], 0, [0] * shards
-    for number, piece, size, rows in sizes:
+    for *place, size, rows in sizes:
         shard = min(shards - 1, int((before + size / 2) * shards / total))
-        placed.append((number, piece, shard, taken[shard]))
+        placed.append((*place, shard, taken[shard]))
         before, taken[shard] = before + size, taken[shard] + rows
-    # One row per range: their number depends on the shard count alone.
-    plan = documents.sparkSession.createDataFrame(placed, "range int, part int, shard int, first long")
-    inside = F.row_number().over(Window.partitionBy("range", "part").orderBy("key", "doc_id")) - 1
-    numbered = divided.withColumn("inside", inside).join(F.broadcast(plan), ["range", "part"])
+    # About one row per range.
+    plan = documents.sparkSession.createDataFrame(placed, "range int, hot long, part int, shard int, first long")
+    inside = F.row_number().over(Window.partitionBy("range", "hot", "part").orderBy("key", "doc_id")) - 1
+    numbered = divided.withColumn("inside", inside).join(F.broadcast(plan), ["range", "hot", "part"])
     return numbered.select("doc_id", "size", "text_crc32", "shard", (F.col("first") + F.col("inside")).alias("slot"))
 
 
