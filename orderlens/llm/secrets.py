@@ -3,8 +3,9 @@
 Patterns find assignments of passwords and tokens, access keys and long
 hexadecimal strings.  Further candidates, such as long mixed strings, are only
 credible if they belong to somebody: every candidate's hash is counted over the
-whole corpus by distinct repositories and distinct owners.  One that several
-owners share is an example copied around; one that a single owner has looks live.
+whole corpus by distinct repositories and distinct owners.  Copies of one text
+count once, so a live credential stays one when its document is copied.  What
+stands in different texts of several repositories and owners is an example.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from orderlens.session import reloaded
 
-#: A candidate found with at most this many owners looks live.
-LIVE_OWNERS = 1
+#: An example stands in at least so many repositories, if they belong to two owners or more, or to a single one.
+EXAMPLE_REPOSITORIES, ONE_OWNERS_REPOSITORIES = 3, 50
 #: Kinds in reporting order: pattern, group that holds the value, least length of the value.
 BASE_KINDS = {
     "assign": (
@@ -69,16 +70,18 @@ def _spans(kind: str) -> Column:
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
-    """``secret, repositories, owners``: distinct repositories and owners of each ``secret``.
+    """``secret, repositories, owners, live`` of each distinct ``secret``.
 
-    ``candidates`` has ``secret, repository, owner``.  Counts are taken owner by
+    ``candidates`` has ``secret, text_hash, repository, owner``.  Copies of a text
+    count for the first of their owners and repositories.  Counts are taken owner by
     owner, so a secret copied everywhere is summed up before it meets itself.
     """
-    held = candidates.distinct()
+    home = F.min(F.struct("owner", "repository")).alias("home")
+    held = candidates.groupBy("secret", "text_hash").agg(home).select("secret", "home.*").distinct()
     by_owner = held.groupBy("secret", "owner").agg(F.count(F.lit(1)).alias("repositories"))
-    return by_owner.groupBy("secret").agg(
-        F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners")
-    )
+    counted = by_owner.groupBy("secret").agg(F.sum("repositories").alias("repositories"), F.count(F.lit(1)).alias("owners"))
+    enough = F.when(F.col("owners") > 1, EXAMPLE_REPOSITORIES).otherwise(ONE_OWNERS_REPOSITORIES)
+    return counted.withColumn("live", F.col("repositories") < enough)
 
 
 def find_secrets(documents: DataFrame, repository: str, owner: str) -> DataFrame:
@@ -96,6 +99,7 @@ def find_secrets(documents: DataFrame, repository: str, owner: str) -> DataFrame
         "doc_id",
         F.col(repository).cast("string").alias("repository"),
         F.col(owner).cast("string").alias("owner"),
+        F.xxhash64("text").alias("text_hash"),
         F.array_sort(F.concat(*[_spans(kind) for kind in KINDS])).alias("spans"),
     )
     base = F.filter("spans", lambda s: s["rank"] < len(BASE_KINDS))
@@ -111,9 +115,11 @@ def find_secrets(documents: DataFrame, repository: str, owner: str) -> DataFrame
     )
     scanned = reloaded(rows.withColumn("spans", hashed), "secret-candidates")
 
-    single = scanned.where(F.size("spans") > 0).select("row", "repository", "owner", F.explode("spans").alias("s"))
-    counted = ownership(single.select("s.secret", "repository", "owner"))
-    judged = single.select("row", "s.*").join(counted, "secret").withColumn("live", F.col("owners") <= LIVE_OWNERS)
+    single = scanned.where(F.size("spans") > 0).select(
+        "row", "text_hash", "repository", "owner", F.explode("spans").alias("s")
+    )
+    counted = ownership(single.select("s.secret", "text_hash", "repository", "owner"))
+    judged = single.select("row", "s.*").join(counted, "secret")
     shown = judged.where((F.col("rank") < len(BASE_KINDS)) | F.col("live"))
     finding = F.struct("start", "rank", "end", "kind", "repositories", "owners", "live")
     listed = shown.groupBy("row").agg(F.sort_array(F.collect_list(finding)).alias("findings"))

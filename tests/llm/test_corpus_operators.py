@@ -209,12 +209,14 @@ def test_toxic_words_are_learned(spark, empty):
 def test_secrets_by_ownership(spark, empty):
     # Invented credentials.
     live, example = "Zx9" + "aB3dE5fG7hJ9kL1mN3pQ5rS7tU9vW1x", "Qw1" + "eR2tY3uI4oP5aS6dF7gH8jK9lZ1xC2v"
-    rows = [(1, f"é key {live} end", "r1", "o1"), (2, f"see {example}", "r2", "o1"), (3, f"see {example}", "r3", "o2")]
+    rows = [(1, f"é key {live} end", "r1", "o1"), (2, f"see {example}", "r2", "o1"), (3, f"or {example}", "r3", "o2"), (7, f"like {example}", "r4", "o2")]
+    # The live one's document, copied into repositories of others.
+    rows += [(8, rows[0][1], "r5", "o5"), (9, rows[0][1], "r6", "o6"), (10, rows[0][1], "r7", "o7")]
     rows += [(4, "secret:token:abcdefgh password = hunter22", "r1", "o1"), (5, None, None, None), (6, "AKIA" + "ABCDEFGH12345678", "r", None)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, repo string, owner string")
     found = {r.doc_id: [(f.kind, f.start, f.end, f.live) for f in r.findings] for r in secrets.find_secrets(table, "repo", "owner").collect()}
     assert found == {
-        1: [("mixed", 6, 6 + len(live), True)], 2: [], 3: [], 4: [("assign", 22, 41, True)], 5: [], 6: [("access", 0, 20, True)],
+        **{i: [("mixed", 6, 6 + len(live), True)] for i in (1, 8, 9, 10)}, 2: [], 3: [], 7: [], 4: [("assign", 22, 41, True)], 5: [], 6: [("access", 0, 20, True)],
     }
     assert secrets.find_secrets(empty, "source", "lang").collect() == []
 
