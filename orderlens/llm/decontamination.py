@@ -33,6 +33,8 @@ from orderlens.session import reloaded
 #: Words hash into this many columns of the passage matrix.
 COLUMNS = 1 << 15
 RANK = 48
+#: Random directions tried for them.
+TRIED = 64
 #: Words from one passage start to the next.
 STEP = 16
 #: Passage lengths in steps; an item is compared with the shortest passages that can hold it.
@@ -43,7 +45,7 @@ NEAR = 0.55
 COMMON = 0.1
 #: This many words of an item in a row make a candidate; a shorter item counts as a whole.
 RUN = 3
-#: Runs that more items of a block share are phrases, and used only for items without a rarer run.
+#: Runs that more items of the benchmark share are phrases, and used only for items without a rarer run.
 SHARED = 10
 #: Share of an item's words that must occur in order in the document.
 IN_ORDER = 0.7
@@ -148,25 +150,40 @@ def _added(parts: DataFrame, size: int) -> np.ndarray:
     return rows.column("values").combine_chunks().flatten().to_numpy() if len(rows) else np.zeros(size)
 
 
+def _projected(encoded: Iterator[pa.RecordBatch], table: np.ndarray, idf: np.ndarray) -> Iterator[tuple]:
+    """Rows of ``A table`` for the passages ``A`` of a task, scaled to unit length in ``A``, with their columns and sizes."""
+    for _, found, starts in _decoded(encoded):
+        if len(found):
+            columns = _columns(found)
+            heads, _ = _steps(starts)
+            norms = np.maximum(np.add.reduceat(idf[columns] ** 2, heads), 1e-9)[:, None]
+            yield _step_sums(table, columns, heads), norms, columns, np.diff(heads, append=len(columns))
+
+
 def _range_finder(idf: np.ndarray):
     """For passages ``A`` of a task, ``A' (A G)`` with a fixed random ``G``: one power step of the randomised SVD."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = np.random.default_rng(7).standard_normal((COLUMNS, RANK)).astype(np.float32)
-        weighted = _with_no_word(start * idf[:, None])
-        total = np.zeros((RANK, COLUMNS), np.float32)
-        for _, found, starts in _decoded(batches):
-            if not len(found):
-                continue
-            columns = _columns(found)
-            heads, _ = _steps(starts)
-            norms = np.add.reduceat(idf[columns] ** 2, heads)
-            passages = _step_sums(weighted, columns, heads) / np.maximum(norms, 1e-9)[:, None]
-            sizes = np.diff(heads, append=len(columns))
-            for k, along in enumerate(passages.T.astype(np.float64, order="C")):
+        start = np.random.default_rng(7).standard_normal((COLUMNS, TRIED)).astype(np.float32)
+        total = np.zeros((TRIED, COLUMNS), np.float32)
+        for passages, norms, columns, sizes in _projected(batches, _with_no_word(start * idf[:, None]), idf):
+            for k, along in enumerate((passages / norms).T.astype(np.float64, order="C")):
                 total[k] += np.bincount(columns, np.repeat(along, sizes), COLUMNS)
         total *= idf
-        yield _as_parts(total.ravel(), 4096 * RANK // 16)
+        yield _as_parts(total.ravel(), 4096 * 3)
+
+    return multiply
+
+
+def _small_factor(idf: np.ndarray, basis: np.ndarray):
+    """``(A Q)' (A Q)`` for passages ``A`` of a task and the basis ``Q`` that the range finder gave."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((TRIED, TRIED))
+        for passages, norms, *_ in _projected(batches, _with_no_word((basis * idf[:, None]).astype(np.float32)), idf):
+            scaled = (passages / np.sqrt(norms)).astype(np.float64)
+            total += scaled.T @ scaled
+        yield _as_parts(total.ravel())
 
     return multiply
 
@@ -174,13 +191,16 @@ def _range_finder(idf: np.ndarray):
 def fit_space(encoded: DataFrame) -> Space:
     """The latent space of all passages of ``encoded`` (``words``, the word hashes of each text).
 
-    Only sums over tasks reach the driver: ``COLUMNS`` document frequencies and
-    a ``COLUMNS`` by ``RANK`` matrix.
+    A randomised SVD: one pass finds a basis of the range, a second one its
+    ``RANK`` leading singular directions.  Only sums over tasks reach the driver:
+    ``COLUMNS`` document frequencies and a ``COLUMNS`` by ``TRIED`` matrix.
     """
     counted = _added(encoded.mapInArrow(_document_frequencies, PARTS), COLUMNS + 1)
     idf = np.maximum(np.log((counted[-1] + 1) / (counted[:-1] + 1) * COMMON), 0).astype(np.float32) + np.float32(1e-3)
-    spread = _added(encoded.mapInArrow(_range_finder(idf), PARTS), COLUMNS * RANK).reshape(RANK, COLUMNS)
+    spread = _added(encoded.mapInArrow(_range_finder(idf), PARTS), COLUMNS * TRIED).reshape(TRIED, COLUMNS)
     basis, _ = np.linalg.qr(spread.T)
+    small = _added(encoded.mapInArrow(_small_factor(idf, basis), PARTS), TRIED * TRIED).reshape(TRIED, TRIED)
+    basis = basis @ np.linalg.eigh(small)[1][:, ::-1][:, :RANK]
     return Space(_with_no_word((basis * idf[:, None]).astype(np.float32)))
 
 
@@ -230,14 +250,20 @@ class Runs(NamedTuple):
     place: np.ndarray
 
 
-def _item_runs(items: list[np.ndarray]) -> dict[int, Runs]:
-    """By length, the runs by which each item is recognised; every item has at least one."""
-    runs_of = [list(_word_runs(item))[-1].tolist() for item in items]
-    holders = Counter(run for found in runs_of for run in set(found))
+def _longest_runs(item: np.ndarray) -> np.ndarray:
+    return list(_word_runs(item))[-1]
+
+
+def _item_runs(items: list[np.ndarray], holders: list[list[int]]) -> dict[int, Runs]:
+    """By length, the runs by which each item is recognised; every item has at least one.
+
+    ``holders`` says how many items of the benchmark have each run of an item.
+    """
     rows: dict[int, list[tuple[int, int, int]]] = {}
-    for i, found in enumerate(runs_of):
-        most = max(SHARED, min(holders[run] for run in found))
-        rows.setdefault(min(RUN, len(items[i])), []).extend((run, i, k) for k, run in enumerate(found) if holders[run] <= most)
+    for i, (item, held) in enumerate(zip(items, holders)):
+        most = max(SHARED, min(held))
+        found = _longest_runs(item).tolist()
+        rows.setdefault(min(RUN, len(item)), []).extend((run, i, k) for k, (run, n) in enumerate(zip(found, held)) if n <= most)
     return {
         length: Runs(np.array([r[0] for r in held], np.uint64), *np.array([r[1:] for r in held], np.int64).T)
         for length, held in ((length, sorted(held)) for length, held in rows.items())
@@ -264,11 +290,27 @@ def _copies(words: np.ndarray, starts: np.ndarray, known: dict[int, Runs]) -> np
     return np.unique(np.concatenate(found), axis=0)
 
 
-def _searcher(space: Space, items: list[tuple[int, np.ndarray]]):
+def with_holders(items: DataFrame) -> DataFrame:
+    """Add ``holders`` to ``items`` (``item_id, text``): for each run of an item's words, how many items have it."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            words, starts = word_hashes(batch.column("text"))
+            found = [_longest_runs(words[a:b]).view(np.int64) if b > a else words[:0].astype(np.int64) for a, b in zip(starts, starts[1:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))], names=["item_id", "text", "runs"])
+
+    rows = items.mapInArrow(listed, "item_id bigint, text string, runs array<bigint>")
+    placed = rows.select("item_id", "text", F.posexplode("runs").alias("place", "run"))
+    counts = placed.groupBy("run").agg(F.count_distinct("item_id", "text").alias("n"))
+    each = F.sort_array(F.collect_list(F.struct("place", "n")))["n"].alias("holders")
+    return placed.join(counts, "run").groupBy("item_id", "text").agg(each)
+
+
+def _searcher(space: Space, items: list[tuple[int, np.ndarray]], holders: list[list[int]]):
     """Search every passage for a block of items, given by id and word hashes."""
     spans = np.array([next((s for s in SPANS if s * STEP >= len(item)), SPANS[-1]) for _, item in items])
-    vectors, known = _place(space, [item for _, item in items]), [frozenset(item.tolist()) for _, item in items]
-    item_runs = _item_runs([item for _, item in items])
+    vectors, known = _place(space, [item for _, item in items]), [Counter(item.tolist()) for _, item in items]
+    item_runs = _item_runs([item for _, item in items], holders)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words, starts in _decoded(batches):
@@ -278,8 +320,9 @@ def _searcher(space: Space, items: list[tuple[int, np.ndarray]]):
                 """Report item ``i`` if the words from ``begin`` to ``end``, with its length on either side, hold it."""
                 wanted = items[i][1]
                 passage = words[max(starts[owner], begin - len(wanted)) : min(starts[owner + 1], end + len(wanted))]
-                # An item whose distinct words are mostly missing can't be there in order.
-                if len(known[i].intersection(passage.tolist())) < len(known[i]) * IN_ORDER / 2:
+                # Words that are missing altogether can't be there in order.
+                present = known[i].keys() & set(passage.tolist())
+                if sum(known[i][word] for word in present) < len(wanted) * IN_ORDER:
                     return
                 if (share := overlap(wanted, passage)) >= IN_ORDER:
                     found.append((batch.column("doc_id")[owner].as_py(), items[i][0], share))
@@ -317,17 +360,18 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     encoded = reloaded(texts.mapInArrow(_encode, "doc_id bigint, words binary"), "passages")
-    asked = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
+    asked = reloaded(with_holders(benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()), "benchmark-items")
     blocks = max(1, -(-asked.count() // ITEMS))
     space = fit_space(encoded)
     results = []
     for block in range(blocks):
         # Blocks hold about ITEMS items each, whatever the benchmark's length.
-        rows = asked.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
+        rows = asked.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         words, starts = word_hashes(pa.array([r.text for r in rows], pa.string()))
         items = [(r.item_id, words[a:b]) for r, a, b in zip(rows, starts[:-1], starts[1:]) if b > a]
         if items:
-            results.append(encoded.mapInArrow(_searcher(space, items), "doc_id bigint, item_id bigint, overlap double"))
+            search = _searcher(space, items, [r.holders for r in rows])
+            results.append(encoded.mapInArrow(search, "doc_id bigint, item_id bigint, overlap double"))
     if not results:
         return texts.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, overlap double")
     every = results[0]

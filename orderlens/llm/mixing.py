@@ -84,7 +84,7 @@ def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _flight(group: pd.DataFrame) -> pd.DataFrame:
-    group = group.sort_values(["doc_id", "size"], na_position="first", ignore_index=True)
+    group = group.sort_values(["doc_id", "size", "mark"], na_position="first", ignore_index=True)
     chance = fly(group["chance"].to_numpy(), group["size"].to_numpy(), len(group))
     return group.assign(chance=land(chance, group["size"].to_numpy()) if group["last"].iloc[0] else chance)
 
@@ -122,7 +122,7 @@ def mix_sources(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     The same rows give the same result in any order.  The columns named in
     ``carried`` come last; others are ignored.
     """
-    sized = reloaded(documents.select("doc_id", "source", word_count("text").alias("size"), *carried), "sizes")
+    sized = reloaded(documents.select("doc_id", "source", word_count("text").alias("size"), F.xxhash64("doc_id", "text").alias("mark"), *carried), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
     aimed = reloaded(targets(sources), "targets")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -133,7 +133,7 @@ def mix_sources(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     decided, level = [], 0
     while True:
         blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.lit(1))
-        block = F.pmod(F.xxhash64("doc_id", F.lit(level)), blocks)
+        block = F.pmod(F.xxhash64("mark", F.lit(level)), blocks)
         dealt = rows.withColumn("last", blocks == 1).withColumn("block", block)
         flown = reloaded(dealt.groupBy("source", "block").applyInPandas(_flight, dealt.schema), "flight").drop("block")
         whole = (F.col("chance") < _EDGE) | (F.col("chance") > 1 - _EDGE)
