@@ -96,17 +96,17 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct n-gram buckets of each text and their counts; a last bucket, ``BUCKETS``, stands for the bias."""
     for batch in portions(batches):
-        totals = [np.bincount(b, n, BUCKETS) for b, n in _text_ngrams(batch.column("text"))]
-        found = [(np.flatnonzero(t), t[t > 0]) for t in totals]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("lang"),
-                pa.array([b.tobytes() for b, _ in found], pa.binary()),
-                pa.array([c.tobytes() for _, c in found], pa.binary()),
-            ],
-            names=["lang", "buckets", "counts"],
-        )
+        buckets, counts = [], []
+        for found, times in _text_ngrams(batch.column("text")):
+            totals = np.bincount(found, times, BUCKETS)
+            held = np.flatnonzero(totals)
+            buckets.append(np.append(held, BUCKETS).astype(np.int32))
+            counts.append(np.append(totals[held], 0).astype(np.float32))
+        starts = pa.array(np.cumsum([0, *map(len, buckets)]), pa.int32())
+        lists = (pa.ListArray.from_arrays(starts, pa.array(np.concatenate(x))) for x in (buckets, counts))
+        yield pa.RecordBatch.from_arrays([batch.column("place"), batch.column("lang"), *lists], names=["place", "lang", "buckets", "counts"])
 
 
 def fit_ftrl(
@@ -163,13 +163,19 @@ def _fitter(idf: np.ndarray):
     """Fit a model to all rows of :func:`_features` in one task and give it as one row."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sample = sorted(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        rows, names = [], []
-        for lang, found, counts in sample:
-            held = np.frombuffer(found, np.int64)
-            values = np.frombuffer(counts) * idf[held]
-            rows.append((np.append(held, BUCKETS), np.append(values / max(values.sum(), 1e-9) * 20, 1.0)))
-            names.append(lang)
+        sample = pa.Table.from_batches(batches).combine_chunks()
+        buckets, counts = (sample.column(c).combine_chunks() for c in ("buckets", "counts"))
+        starts = buckets.offsets.to_numpy().astype(np.int64)
+        flat = buckets.values.to_numpy()
+        weighted = counts.values.to_numpy() * np.append(idf, 0)[flat].astype(np.float32)
+        sums = np.add.reduceat(weighted, starts[:-1])
+        weighted *= np.repeat(20 / np.maximum(sums, 1e-9), np.diff(starts)).astype(np.float32)
+        weighted[starts[1:] - 1] = 1
+        # The same sample gives the same weights in whatever order it arrives.
+        names, places = (sample.column(c).to_pylist() for c in ("lang", "place"))
+        order = sorted(range(len(names)), key=lambda i: (names[i], places[i]))
+        rows = [(flat[starts[i] : starts[i + 1]], weighted[starts[i] : starts[i + 1]]) for i in order]
+        names = [names[i] for i in order]
         languages = sorted(set(names))
         labels = np.array([languages.index(x) for x in names], np.int64)
         # Every fifth text of each language, so that a language with few texts is still learned.
@@ -211,7 +217,9 @@ def train(labelled: DataFrame) -> LanguageModel:
     # Rows without id are told apart by their text.
     place = F.pmod(F.xxhash64(F.lit("language"), F.coalesce("doc_id", F.xxhash64("text"))), F.lit(1 << 30))
     drawn = usable.join(F.broadcast(shares), "lang").where(place < F.col("share") * (1 << 30) + 1)
-    sample = drawn.select("text", "lang").mapInArrow(_features, "lang string, buckets binary, counts binary")
+    sample = drawn.select(F.xxhash64("text").alias("place"), "lang", "text").mapInArrow(
+        _features, "place bigint, lang string, buckets array<int>, counts array<float>"
+    )
     schema = "languages array<string>, buckets binary, weights binary, bias binary, temperature double"
     row = sample.repartition(1).mapInArrow(_fitter(idf), schema).first()
     buckets, weights, bias = np.frombuffer(row.buckets, np.int64), np.frombuffer(row.weights), np.frombuffer(row.bias)
