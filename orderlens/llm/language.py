@@ -33,6 +33,8 @@ TRAINING_TEXTS = 2000
 #: Of each language at least about this many are drawn, or all it has, so that none is lost in a large table.
 LANGUAGE_TEXTS = 50
 UNKNOWN = "und"
+#: Bytes of text handled at once, which bounds the memory of a task.
+PORTION = 4 << 20
 
 
 class LanguageModel(NamedTuple):
@@ -83,7 +85,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts that hold each n-gram bucket, summed over this task; bucket -1 counts the texts."""
     seen, texts = np.zeros(BUCKETS, np.int64), 0
     mark = np.zeros(BUCKETS, bool)
-    for batch in portions(batches):
+    for batch in portions(batches, most=PORTION):
         for buckets, _ in _text_ngrams(batch.column("text")):
             mark[:] = False
             mark[buckets] = True
@@ -97,7 +99,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct n-gram buckets of each text and their counts; a last bucket, ``BUCKETS``, stands for the bias."""
-    for batch in portions(batches):
+    for batch in portions(batches, most=PORTION):
         buckets, counts = [], []
         for found, times in _text_ngrams(batch.column("text")):
             totals = np.bincount(found, times, BUCKETS)
@@ -255,7 +257,7 @@ def predict(texts: pa.Array, model: LanguageModel) -> pd.DataFrame:
 
 def _predictor(model: LanguageModel, keep: list[str]):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in portions(batches, most=PORTION):
             found = pa.RecordBatch.from_pandas(predict(batch.column("text"), model), preserve_index=False)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in keep), *found.columns], names=[*keep, "lang_pred", "score"]
