@@ -40,6 +40,8 @@ END_ID = 1
 MAGIC = b"PFR1"
 #: Distinct words whose ids a task remembers between portions of text.
 REMEMBERED = 1_000_000
+#: Most files whose starts (16 bytes each) are broadcast to readers; more are joined by a shuffle.
+BROADCAST_FILES = 500_000
 
 
 def pack(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
@@ -209,6 +211,8 @@ def read_token_files(spark, folder: str) -> DataFrame:
     ahead = tasks.select("task", (F.sum("ids").over(Window.orderBy("task")) - F.col("ids")).alias("ahead"))
     inside = F.sum("n_ids").over(Window.partitionBy("task").orderBy("number")) - F.col("n_ids")
     offsets = sizes.withColumn("inside", inside).join(ahead, "task").select("number", (F.col("ahead") + F.col("inside")).alias("first"))
+    if files.count() <= BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
     return files.join(offsets, "number").select("first", "file").mapInArrow(
         _read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
     )
