@@ -16,7 +16,8 @@ members with one pivot, the member with the fewest words of its own.  Only
 members that end up in another component than the pivot are then compared
 with the rest, and only where two upper bounds on the overlap leave room for a
 link: the shingles each set shares with anyone, and the difference of the sets'
-parity bitmaps.  Every link is confirmed on the full sets.
+parity bitmaps.  Long lists are cut into squares of members by members, so that
+these comparisons spread over many tasks.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ _ORDERS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _TILE = 8192
 #: Length of a set's parity bitmap, in 64-bit words.
 _BITMAP = 16
+#: Members of a list that one task compares with as many others.
+_SIDE = 2048
 
 
 def signatures(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -154,6 +157,26 @@ def _pivot_pairs(posted: DataFrame) -> DataFrame:
     return met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
+def _squares(still: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of each list outside its main component, and all its members, dealt to squares.
+
+    ``row`` and ``column`` name the square.  Each of the first meets each of
+    the second in exactly one square of about ``_SIDE`` by ``_SIDE`` members.
+    """
+    lengths = still.groupBy("list").agg(
+        F.ceil(F.count_if(F.col("component") != F.col("main")) / _SIDE).alias("rows"),
+        F.ceil(F.count(F.lit(1)) / _SIDE).alias("columns"),
+    )
+    sized = still.join(lengths, "list")
+    place = F.xxhash64("id")
+    outside = sized.where("component <> main").withColumn("row", F.pmod(place, "rows"))
+    members = sized.withColumn("column", F.pmod(place, "columns"))
+    return (
+        outside.withColumn("column", F.explode(F.sequence(F.lit(0), F.col("columns") - 1))),
+        members.withColumn("row", F.explode(F.sequence(F.lit(0), F.col("rows") - 1))),
+    )
+
+
 def _open_pairs(posted: DataFrame) -> DataFrame:
     """Pairs of one list that lie in different components, each listed in the first list they share."""
     main = posted.groupBy("list").agg(
@@ -162,10 +185,13 @@ def _open_pairs(posted: DataFrame) -> DataFrame:
         F.max("component").alias("high"),
     )
     still = posted.join(main.where("low <> high").select("list", "main"), "list")
-    x, y = still.where("component <> main").alias("x"), still.alias("y")
+    outside, members = _squares(still)
+    x, y = outside.alias("x"), members.alias("y")
     met = x.join(
         y,
         (F.col("x.list") == F.col("y.list"))
+        & (F.col("x.row") == F.col("y.row"))
+        & (F.col("x.column") == F.col("y.column"))
         & (F.col("x.component") != F.col("y.component"))
         & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
         & _could_link("x", "y")

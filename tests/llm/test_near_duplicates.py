@@ -6,7 +6,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderlens.llm import near_duplicates as module
 from orderlens.llm.near_duplicates import near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -41,8 +43,9 @@ def edited(rng: random.Random, words: list[str], edits: int) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_matches_brute_force(spark, seed):
+@pytest.mark.parametrize("seed, side", [(1, 2048), (2, 2048), (3, 5)])
+def test_matches_brute_force(spark, monkeypatch, seed, side):
+    monkeypatch.setattr(module, "_SIDE", side)
     rng = random.Random(seed)
     base = [f"w{rng.randrange(500)}" for _ in range(150)]
     common = " ".join(f"licence{i}" for i in range(12))
@@ -65,3 +68,12 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
         [(5, 2, 5, True), (5, 2, 5, True), (None, 2, None, True), (9, 2, 5, False), (9, 1, 9, True)], key=str
     )
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_long_lists_meet_in_squares_once(spark, monkeypatch):
+    monkeypatch.setattr(module, "_SIDE", 4)
+    rows = [(1, i, i % 3, 0) for i in range(50)] + [(2, i, 0, 0) for i in range(9)] + [(3, 7, 1, 0), (3, 8, 0, 0)]
+    outside, members = module._squares(spark.createDataFrame(rows, "list bigint, id bigint, component bigint, main bigint"))
+    x, y = outside.select("list", "row", "column", "id"), members.select("list", "row", "column", F.col("id").alias("other"))
+    met = sorted(tuple(r) for r in x.join(y, ["list", "row", "column"]).select("list", "id", "other").collect())
+    assert met == sorted((a[0], a[1], b[1]) for a in rows for b in rows if a[0] == b[0] and a[2] != a[3])
