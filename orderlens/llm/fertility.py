@@ -5,9 +5,10 @@ markup and damaged encodings break into many short ones, need raw bytes, or
 repeat a few tokens over and over.  Each text is measured by its characters per
 token and the entropy of its tokens under a byte-level vocabulary, and by the
 share of tokens that a second vocabulary can only spell as bytes.  Texts outside
-the band of their language are rejected.  If the language is unknown or has very
-few texts, the band of the script counts, unless it is mostly another language's:
-languages of one script differ widely in the length of their tokens.
+the band of their language are rejected; the fewer texts a language has, the wider
+its bands.  If the language is unknown, the band of the script counts, unless it is
+mostly one language's: languages of one script differ widely in the length of their
+tokens.
 
 A band reaches from the median by a set number of median deviations, taken over
 all texts, so it follows the corpus and not single texts.
@@ -40,8 +41,8 @@ SCRIPTS = {
 WINDOW = 5
 MIN_WORDS = 10
 MOST_REPEATED_PERCENT = 20
-#: Languages with at least this many sound texts have bands of their own, whatever their share.
-LANGUAGE_TEXTS = 20
+#: A band over n texts is sqrt(1 + FEW / n) times as wide, as the median of few texts is uncertain.
+FEW = 20
 #: Median absolute deviations a text may lie from its language's or script's median.
 DEVIATIONS = 8.0
 #: Smallest half-width of each band, so that a uniform corpus doesn't reject slight differences.
@@ -173,9 +174,8 @@ def fertility_quality(documents: DataFrame, vocabulary_folder: str, language: st
     of them in repeated runs.  ``kept`` is false for these and for texts whose
     ``chars_per_token``, ``byte_share`` or ``token_entropy`` lies outside their
     ``band``; ``outside`` names the first such measure.  ``band`` is the
-    language, if ``LANGUAGE_TEXTS`` texts have it, else the script.  It is null,
-    and only the base rules count, if another language has most of the script's
-    texts.  Bands are taken over the texts that pass the base rules.  Null texts count
+    language or, if that is null, the script.  It is null, and only the base
+    rules count, if one language has most of the script's texts.  Bands are taken over the texts that pass the base rules.  Null texts count
     as empty.  Repeated rows are judged alike.  Other columns are ignored.
     """
     spoken = (F.col(language) if language else F.lit(None)).cast("string").alias("lang")
@@ -185,29 +185,28 @@ def fertility_quality(documents: DataFrame, vocabulary_folder: str, language: st
     judged = measured.withColumn("base_failed", failed)
     sound = judged.where(~F.col("base_failed"))
     spoken_by = sound.groupBy("script", "lang").agg(F.count(F.lit(1)).alias("n"))
-    common = spoken_by.where("lang IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("n")).where(F.col("n") >= LANGUAGE_TEXTS)
-    own = common.select("lang", F.concat(F.lit("language "), "lang").alias("own"))
     most = spoken_by.groupBy("script").agg(F.max(F.struct("n", "lang")).alias("most"), F.sum("n").alias("n"))
-    led = most.where(2 * F.col("most.n") > F.col("n")).select("script", F.lit(True).alias("led"), F.col("most.lang").alias("leader"))
-    # One row per common language and one per script.
-    judged = judged.join(F.broadcast(own), "lang", "left").join(F.broadcast(led), "script", "left")
-    fair = F.col("led").isNull() | F.col("lang").eqNullSafe(F.col("leader"))
-    judged = judged.withColumn("band", F.coalesce("own", F.when(fair, F.col("script"))))
+    led = most.where("2 * most.n > n AND most.lang IS NOT NULL").select("script", F.lit(True).alias("led"))
+    # One row per script.
+    judged = judged.join(F.broadcast(led), "script", "left")
+    script = F.when(F.col("led").isNull(), F.col("script"))
+    judged = judged.withColumn("band", F.coalesce(F.concat(F.lit("language "), "lang"), script))
     names = list(LEAST_HALF_WIDTH)
     # A text counts for the band of its script even if its language has one.
     members = judged.where(~F.col("base_failed")).select(
         *names, F.explode(F.array_compact(F.array_distinct(F.array("script", "band")))).alias("band")
     )
-    # One row per common language and script.
+    # One row per language and script.
     middles = members.groupBy("band").agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"{c}_mid") for c in names])
     near = members.join(F.broadcast(middles), "band")
     widths = near.groupBy("band").agg(
+        F.sqrt(1 + FEW / F.count(F.lit(1))).alias("unsure"),
         *[F.first(f"{c}_mid").alias(f"{c}_mid") for c in names],
         *[F.percentile_approx(F.abs(F.col(c) - F.col(f"{c}_mid")), 0.5, 1000).alias(f"{c}_off") for c in names],
     )
     named, scatter = [], F.sqrt(F.greatest(F.lit(1.0), SHORT / F.greatest("n_words", F.lit(1))))
     for c, least in LEAST_HALF_WIDTH.items():
-        off, width = F.col(c) - F.col(f"{c}_mid"), F.greatest(F.col(f"{c}_off") * DEVIATIONS, F.lit(least)) * scatter
+        off, width = F.col(c) - F.col(f"{c}_mid"), F.greatest(F.col(f"{c}_off") * DEVIATIONS, F.lit(least)) * scatter * F.col("unsure")
         named.append(F.when((off < -width) | (off > UPPER * width), F.lit(c)))
     outside = F.coalesce(*named)
     ruled = judged.join(F.broadcast(widths), "band", "left").withColumn("outside", outside)

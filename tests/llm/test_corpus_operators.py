@@ -161,6 +161,20 @@ def test_rare_languages_are_not_judged_by_the_main_one(spark):
     assert found[3000].band == "language fi" and not any(found[r[0]].kept for r in noise)
 
 
+def test_one_more_text_of_a_language_changes_no_verdict(spark):
+    # Invented texts: a language of few texts among many of another, with one text of mere signs.
+    rng = random.Random(6)
+    rows = [(i, prose(rng, "en", 60), "en") for i in range(300)]
+    rows += [(1000 + i, prose(rng, "de", 60), "de") for i in range(21)] + [(2000, " ".join(f"%{j}#z$" for j in range(40)), "de")]
+    verdicts = []
+    for left_out in ([1000, 1001, 1002], [1000, 1001], [1000], []):
+        table = spark.createDataFrame([r for r in rows if r[0] not in left_out], "doc_id bigint, text string, lang string")
+        found = fertility.fertility_quality(table, os.environ["TOKENIZER_DIR"], "lang").where("doc_id > 1002").collect()
+        assert {r.band for r in found} == {"language de"}
+        verdicts.append(sorted((r.doc_id, r.kept) for r in found))
+    assert all(v == verdicts[0] for v in verdicts) and [d for d, kept in verdicts[0] if not kept] == [2000]
+
+
 def test_leaks_find_copies_and_paraphrases(spark, documents, empty):
     rng = random.Random(8)
     items = [(i, " ".join(f"{w}{rng.randrange(99)}" for w in prose(rng, "en", 40).split())) for i in range(6)] + [(7, None), (8, "")]
