@@ -4,7 +4,7 @@ Documents are compared by their sets of five-word shingles.  Each distinct set
 gets a signature: for each of ``COORDINATES`` hash orders, the smallest hash in
 the set.  Two sets agree in a coordinate with a probability equal to their
 Jaccard similarity, so linked sets agree in at least ``MATCHES`` coordinates
-(a pair at exactly 0.75 falls short about once in 600,000).
+(a pair at exactly 0.75 falls short about once in two billion).
 
 Every set is posted under each of its coordinate values.  As a linked pair
 shares at least ``MATCHES`` lists, each set may skip its ``MATCHES - 1`` longest
@@ -37,7 +37,7 @@ from orderlens.session import reloaded
 
 WIDTH = 5
 COORDINATES = 32
-MATCHES = 12
+MATCHES = 8
 #: Sets are linked when 100 * intersection >= PERCENT * union.
 PERCENT = 75
 _ORDERS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
