@@ -46,3 +46,19 @@ def test_no_labels(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string, toxic int")
     texts = spark.createDataFrame([(1, "a b c"), (2, None)], "doc_id bigint, text string")
     assert len(toxicity.score_toxicity(texts, toxicity.train(empty)).collect()) == 2
+
+
+def test_every_labelled_text_is_learned(spark, monkeypatch):
+    rng = random.Random(5)
+    common = [(i, made_up(rng, "one", i % 4 == 0), int(i % 4 == 0), "one") for i in range(9000)]
+    texts = spark.createDataFrame(common, "doc_id bigint, text string, toxic int, lang string").repartition(4)
+    monkeypatch.setattr(toxicity, "TASK_TEXTS", 3000)
+    seen, thresholds = [], []
+    fit_weights, fit_thresholds = toxicity.fit_weights, toxicity.fit_thresholds
+    monkeypatch.setattr(toxicity, "fit_weights", lambda t, *n: seen.append((t.count(), sum(n))) or fit_weights(t, *n))
+    monkeypatch.setattr(toxicity, "fit_thresholds", lambda n, t: thresholds.append(t.count()) or fit_thresholds(n, t))
+    network = toxicity.train(texts)
+    assert seen[0][0] == seen[0][1] and seen[0][0] + thresholds[0] == 9000
+    new = [(i, made_up(rng, "one", i % 2 == 0)) for i in range(400)]
+    found = toxicity.score_toxicity(spark.createDataFrame(new, "doc_id bigint, text string"), network).collect()
+    assert sum(r.predicted == (r.doc_id % 2 == 0) for r in found) > 390
