@@ -17,7 +17,7 @@ Neighbour counts are exact: pairs are listed only inside orders of at most
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.components import connected_components
@@ -177,24 +177,26 @@ def neighbour_counts(sized: DataFrame, listed_order_limit: int = LISTED_ORDER_LI
     )
 
 
-def _link_sums(edges: DataFrame, keys: DataFrame, values: DataFrame, products: int) -> DataFrame:
+def _link_sums(edges: DataFrame, values: DataFrame, products: int, split_orders: int) -> DataFrame:
     """Per product p: the sum over its links q of w(p, q) * x(q), from per-product ``_x``.
 
     Over the incidence this is the sum over p's orders o of S(o) - x(p),
-    S(o) being the sum of x over o's products: a join and two aggregations,
-    with no product pair listed.
+    S(o) being the sum of x over o's products, with no product pair listed.
+    ``edges`` lie together by (order_id, _part), so while values are broadcast only each
+    task's sums per product are shuffled; the ``split_orders`` orders of
+    several parts (``_split``) add these up.
     """
     if products <= BROADCAST_PRODUCTS:
         # One id and one double per product, bounded by the check above.
         values = F.broadcast(values)
     joined = edges.join(values, "product_id")
-    totals = joined.groupBy("order_id").agg(F.sum("_x").alias("_s"))
-    spread = keys.join(totals, "order_id")
-    return (
-        joined.join(spread, ["order_id", "_part"])
-        .groupBy("product_id")
-        .agg(F.sum(F.col("_s") - F.col("_x")).alias("_ax"))
-    )
+    spread = joined.withColumn("_s", F.sum("_x").over(Window.partitionBy("order_id", "_part")))
+    if split_orders:
+        totals = joined.where("_split").groupBy("order_id").agg(F.sum("_x").alias("_whole"))
+        if split_orders <= BROADCAST_SPLIT_ORDERS:
+            totals = F.broadcast(totals)
+        spread = spread.join(totals, "order_id", "left").withColumn("_s", F.coalesce("_whole", "_s"))
+    return spread.groupBy("product_id").agg(F.sum(F.col("_s") - F.col("_x")).alias("_ax"))
 
 
 def product_rank(
@@ -243,12 +245,18 @@ def product_rank(
     if n == 0:
         return nodes.select("product_id", F.lit(0.0).alias("rank"), F.lit(0).cast("bigint").alias("degree"))
     d = float(damping)
-    keys = parts.select("order_id", "_part")
+    # An order of one product links nothing.
+    linking = (
+        sized.where(F.col("_size") > 1)
+        .select("order_id", "_part", "product_id", (F.col("_size") > part_rows).alias("_split"))
+        .checkpoint()
+    )
+    split_orders = linking.where("_split").select("order_id").distinct().count()
     root_w = F.sqrt(F.col("_weight"))
 
     def times_h(state: DataFrame, vector: str, out: str) -> DataFrame:
         """``state`` with ``out`` = (I - d S) applied to column ``vector``."""
-        ax = _link_sums(edges, keys, state.select("product_id", (F.col(vector) / root_w).alias("_x")), n)
+        ax = _link_sums(linking, state.select("product_id", (F.col(vector) / root_w).alias("_x")), linked, split_orders)
         return (
             state.join(ax, "product_id", "left")
             .withColumn(out, F.col(vector) - F.lit(d) * F.coalesce("_ax", F.lit(0.0)) / root_w)
