@@ -182,9 +182,9 @@ def _link_sums(edges: DataFrame, values: DataFrame, products: int, split_orders:
 
     Over the incidence this is the sum over p's orders o of S(o) - x(p),
     S(o) being the sum of x over o's products, with no product pair listed.
-    ``edges`` lie together by (order_id, _part), so while values are broadcast only each
-    task's sums per product are shuffled; the ``split_orders`` orders of
-    several parts (``_split``) add these up.
+    While values are broadcast, ``edges`` are shuffled once, by (order_id, _part), and
+    then each task's sums per product; the ``split_orders`` orders of several
+    parts (``_split``) add these up.
     """
     if products <= BROADCAST_PRODUCTS:
         # One id and one double per product, bounded by the check above.
