@@ -305,27 +305,45 @@ def fit_thresholds(network: Network, texts: DataFrame) -> np.ndarray:
     return thresholds
 
 
-def train(labelled: DataFrame) -> Network:
-    """Learn from every text of ``labelled`` (``doc_id, text, toxic`` and, if there, ``lang``).
-
-    A fifth of them, chosen by id, sets the thresholds; the others train the
-    network.  ``lang`` only helps to learn function words.  The words' codes are
-    written once, spread evenly over the tasks that train.
-    """
-    lang = F.col("lang") if "lang" in labelled.columns else F.lit(None).cast("string")
-    aside = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(5)) == 0
-    usable = labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select(
-        F.col("toxic").cast("int").alias("toxic"), lang.alias("lang"), aside.alias("aside"), "text"
-    )
+def coded_texts(texts: DataFrame) -> DataFrame:
+    """``texts`` with the codes of their words as ``words`` in place of ``text``, which comes last."""
+    kept = texts.drop("text").dtypes
+    names = [*(name for name, _ in kept), "words"]
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             codes, starts = word_codes(batch.column("text"))
             words = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(codes.astype(np.uint32).view(np.int32)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], words], names=["toxic", "lang", "aside", "words"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], words], names=names)
+
+    return texts.mapInArrow(coded, ", ".join(f"{name} {kind}" for name, kind in [*kept, ("words", "array<int>")]))
 
-    tasks = min(MOST_TASKS, usable.count() // TASK_TEXTS + 1)
-    texts = reloaded(usable.mapInArrow(coded, "toxic int, lang string, aside boolean, words array<int>").repartition(tasks), "coded-texts")
+
+def train(documents: DataFrame, labels: DataFrame | None = None) -> Network:
+    """Learn from every labelled text of ``documents`` (``doc_id, text`` and, if there, ``lang``).
+
+    Labels are in ``labels`` (``doc_id, toxic``) or, without it, in a column ``toxic`` of ``documents``.
+    A fifth of the texts, chosen by id, sets the thresholds; the others train the
+    network.  ``lang`` only helps to learn function words.  Texts are coded where
+    they lie, and only the codes move: once, to meet their labels and to be spread
+    evenly over the tasks that train.
+    """
+    lang = F.col("lang") if "lang" in documents.columns else F.lit(None).cast("string")
+    toxic_as_int = F.col("toxic").cast("int").alias("toxic")
+    aside = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(5)) == 0
+    usable = documents.where("text IS NOT NULL")
+    if labels is None:
+        usable = usable.where("toxic IS NOT NULL")
+        tasks = min(MOST_TASKS, usable.count() // TASK_TEXTS + 1)
+        spread = coded_texts(usable.select("doc_id", toxic_as_int, lang.alias("lang"), "text")).repartition(tasks)
+    else:
+        known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", toxic_as_int)
+        tasks = min(MOST_TASKS, known.count() // TASK_TEXTS + 1)
+        codes = coded_texts(usable.where("doc_id IS NOT NULL").select("doc_id", lang.alias("lang"), "text"))
+        # Each task holds few labels.  Neighbouring ids may be alike, so training takes them in another order.
+        met = codes.repartition(tasks, "doc_id").join(known.repartition(tasks, "doc_id").hint("shuffle_hash"), "doc_id")
+        spread = met.sortWithinPartitions(F.xxhash64("doc_id"))
+    texts = reloaded(spread.select("toxic", "lang", aside.alias("aside"), "words"), "coded-texts")
     training = texts.where("NOT aside")
     toxic, others = training.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
     embedding, filters, filter_bias, output, bias = _weights(fit_weights(training, toxic, others))
@@ -363,5 +381,5 @@ def document_toxicity(spark, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents that are not held out."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    network = train(documents.where(~held_out()).join(labels, "doc_id"))
+    network = train(documents.where(~held_out()), labels.where(~held_out()))
     return score_toxicity(documents, network).select("doc_id", held_out().alias("held_out"), "score", "predicted")

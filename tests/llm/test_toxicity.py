@@ -62,3 +62,20 @@ def test_every_labelled_text_is_learned(spark, monkeypatch):
     new = [(i, made_up(rng, "one", i % 2 == 0)) for i in range(400)]
     found = toxicity.score_toxicity(spark.createDataFrame(new, "doc_id bigint, text string"), network).collect()
     assert sum(r.predicted == (r.doc_id % 2 == 0) for r in found) > 390
+
+
+def test_texts_stay_in_place_while_labels_are_joined(spark, monkeypatch, capsys):
+    rng = random.Random(7)
+    texts = spark.createDataFrame([(i, made_up(rng, "one", i % 3 == 0), "one") for i in range(600)], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(0, 900, 2)], "doc_id bigint, toxic int")
+    stored, reloaded = [], toxicity.reloaded
+    monkeypatch.setattr(toxicity, "reloaded", lambda df, name: stored.append(df) or reloaded(df, name))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        toxicity.train(texts, labels)
+        assert stored[0].count() == 300 and stored[0].where("toxic = 1").count() == 100
+        stored[0].explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = [step for step in capsys.readouterr().out.split("\n\n") if "Exchange\n" in step]
+    assert any("words#" in step for step in moved) and not any("text#" in step for step in moved)
