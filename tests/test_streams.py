@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -101,3 +102,31 @@ def test_late_rows_withdraw_overdue_orders(spark, feed):
     assert run((*row("a", "shipped"), "2018-03-09 03:00:00"), (*row("b", "shipped"), "2018-03-10 03:00:00")) == {}
     assert run((*row("b", "shipped"), "2018-03-11 03:00:00")) == {"a": (None, None), "b": (None, None)}
     assert run((*row("a", "delivered"), "2018-03-11 03:00:00"), (*row("b", "canceled"), "2018-03-14 03:00:00")) == {"b": ("canceled", 3)}
+
+
+def test_repeated_rows_are_dropped_without_keeping_state(spark, feed):
+    def run(name, key=None):
+        jobs.run_distinct_rows(spark, feed.source, feed.schema(), feed.folder(name), feed.folder(f"{name}-ckpt"), key)
+        return sorted((r.order_id or "", r.order_status) for r in jobs.read_table(spark, feed.folder(name)).collect())
+
+    feed.add(row("a", "shipped"), row("a", "shipped"), row(None, "shipped"))
+    assert run("rows") == [("", "shipped"), ("a", "shipped")]
+    assert run("keys", ["order_id"]) == [("", "shipped"), ("a", "shipped")]
+    feed.add(row("a", "shipped"), row("a", "delivered"), row(None, "shipped"), row("b", "shipped"), row("b", "shipped"))
+    found = [("", "shipped"), ("a", "delivered"), ("a", "shipped"), ("b", "shipped")]
+    assert run("rows") == found
+    assert run("rows") == found
+    assert run("keys", ["order_id"]) == [("", "shipped"), ("a", "shipped"), ("b", "shipped")]
+    # A state store would be loaded and saved whole in every run.
+    assert os.path.isdir(feed.folder("rows-ckpt") + "/offsets") and not os.path.exists(feed.folder("rows-ckpt") + "/state")
+
+
+def test_a_review_of_an_order_is_kept_once(spark, tmp_path):
+    source, target, quarantine, checkpoint = (str(tmp_path / name) for name in ("in", "out", "quarantine", "ckpt"))
+    for n, rows in enumerate([[("r", "a", "good"), ("r", "b", "good"), (None, "a", "lost")], [("r", "a", "bad"), ("s", "a", "bad"), ("", "a", "lost")]]):
+        df = spark.createDataFrame(rows, "review_id string, order_id string, review_comment_message string")
+        df.coalesce(1).write.parquet(f"{source}/{n}")
+        jobs.run_review_table(spark, source, df.schema, target, quarantine, checkpoint)
+    assert sorted(map(tuple, jobs.read_table(spark, target).collect())) == [("r", "a", "good"), ("r", "b", "good"), ("s", "a", "bad")]
+    assert spark.read.parquet(quarantine).count() == 2
+    assert not os.path.exists(f"{checkpoint}/reviews/state")
